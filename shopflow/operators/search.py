@@ -102,7 +102,9 @@ def highlighted(df: DataFrame, query: str | None, text_col: str, out: str) -> Da
 
 # Films -------------------------------------------------------------------
 
-SCORE_ORDER = [F.desc_nulls_last("doubanScore"), F.asc("id")]
+def score_order() -> list[Column]:
+    """Films by score descending, nulls last, then id ascending."""
+    return [F.desc_nulls_last("doubanScore"), F.asc("id")]
 
 
 def films_matching_any(films: DataFrame, query: str | None) -> DataFrame:
@@ -129,7 +131,7 @@ def films_filtered_search(films: DataFrame, query: str, min_score: float, size:
     """Best-scored hits (score >= min_score, any token matches), highlighted, with the total hit count."""
     hits = films_in_range(films, min_score, query)
     total = hits.agg(F.count(F.lit(1)).cast("long")).scalar()
-    top = top_rows(hits, SCORE_ORDER, 1, size)
+    top = top_rows(hits, score_order(), 1, size)
     return top.select(
         F.col("position").cast("int").alias("position"),
         "id",
@@ -143,16 +145,13 @@ def films_filtered_search(films: DataFrame, query: str, min_score: float, size:
 def films_top_k(films: DataFrame, k: int) -> DataFrame:
     if k < 1:
         raise ValueError(f"k must be >= 1, got {k}")
-    top = top_rows(films, SCORE_ORDER, 1, k)
+    top = top_rows(films, score_order(), 1, k)
     return top.select(F.col("position").cast("int").alias("position"), "id", "name", "doubanScore")
 
 
 def films_page(films: DataFrame, page_no: int = 1, page_size: int = 20) -> DataFrame:
-    page = page_of(films, SCORE_ORDER, page_no, page_size)
-    offset = (page_no - 1) * page_size
-    return page.select(F.col("position").cast("long").alias("position"), "id", "doubanScore").where(
-        F.col("position") > offset
-    )
+    page = page_of(films, score_order(), page_no, page_size)
+    return page.select(F.col("position").cast("long").alias("position"), "id", "doubanScore")
 
 
 def _actors_by(films: DataFrame, field: str) -> DataFrame:
