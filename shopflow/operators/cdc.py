@@ -56,6 +56,7 @@ def parse_changes(db_changes: DataFrame) -> DataFrame:
         "topic_partition",
         "log_offset",
         "arrival_ts",
+        "line",
         "v",
         parsed.alias("parsed"),
         F.when(parsed, J.text(v, "$.table")).alias("table"),

@@ -121,10 +121,15 @@ def approx_devices(entries: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
-def daily_active_devices(first_with_payload: DataFrame, users: DataFrame, provinces: DataFrame) -> DataFrame:
-    """The daily active device table: first entries enriched with user and province attributes."""
+def daily_active_devices(
+    first_with_payload: DataFrame, users: DataFrame, provinces: DataFrame, extra: list[str] | None = None
+) -> DataFrame:
+    """The daily active device table: first entries enriched with user and province attributes.
+
+    ``extra`` columns of the first entries (such as the record key) are kept after the table's own.
+    """
     enriched = enrich_province(enrich_user(first_with_payload, users), provinces, wide_names=False)
-    return enriched.select(*DAU_COLUMNS)
+    return enriched.select(*DAU_COLUMNS, *(extra or []))
 
 
 def dau_payload() -> list[str]:

@@ -68,22 +68,42 @@ def _text(path: str) -> Column:
     return J.text(F.col("v"), path)
 
 
+def header_inserts(changes: DataFrame) -> DataFrame:
+    """Typed fields of every order-header insert, one row per delivered change.
+
+    No grouping or dedup here, so streams can use it before a join.
+    """
+    return table_changes(changes, "order_info", ["I"]).select(
+        _long("$.data.id").alias("id"),
+        _long("$.data.province_id").alias("province_id"),
+        _long("$.data.user_id").alias("user_id"),
+        *[_text(f"$.data.{c}").alias(c) for c in HEADER_TEXT],
+        *[_money(f"$.data.{c}").alias(c) for c in HEADER_MONEY],
+        _text("$.data.create_time").alias("create_time"),
+        "change_seq",
+        "arrival_ts",
+    )
+
+
+def line_inserts(changes: DataFrame) -> DataFrame:
+    """Typed fields of every order-line insert, one row per delivered change."""
+    return table_changes(changes, "order_detail", ["I"]).select(
+        _long("$.data.id").alias("detail_id"),
+        _long("$.data.order_id").alias("order_id"),
+        _long("$.data.sku_id").alias("sku_id"),
+        _text("$.data.sku_name").alias("sku_name"),
+        _money("$.data.order_price").alias("order_price"),
+        _long("$.data.sku_num").alias("sku_num"),
+        _text("$.data.create_time").alias("create_time"),
+        *[_money(f"$.data.{c}").alias(c) for c in LINE_MONEY if c != "order_price"],
+        "change_seq",
+        "arrival_ts",
+    )
+
+
 def header_rows(changes: DataFrame, keep_unparsed_time: bool = False) -> DataFrame:
     """Typed order headers as first inserted, one per order id."""
-    rows = (
-        table_changes(changes, "order_info", ["I"])
-        .select(
-            _long("$.data.id").alias("id"),
-            _long("$.data.province_id").alias("province_id"),
-            _long("$.data.user_id").alias("user_id"),
-            *[_text(f"$.data.{c}").alias(c) for c in HEADER_TEXT],
-            *[_money(f"$.data.{c}").alias(c) for c in HEADER_MONEY],
-            _text("$.data.create_time").alias("create_time"),
-            "change_seq",
-            "arrival_ts",
-        )
-        .dropDuplicates(CHANGE_KEY)
-    )
+    rows = header_inserts(changes).dropDuplicates(CHANGE_KEY)
     values = [c for c in rows.columns if c not in ("id", "change_seq")]
     latest = latest_by(rows, ["id"], "change_seq", values)
     typed = latest.withColumn("create_ts", utc_text_timestamp(F.col("create_time")))
@@ -98,21 +118,7 @@ def headers(changes: DataFrame) -> DataFrame:
 
 def lines(changes: DataFrame) -> DataFrame:
     """Typed order lines as inserted, one per line id; a line delivered twice gives one row."""
-    rows = (
-        table_changes(changes, "order_detail", ["I"])
-        .select(
-            _long("$.data.id").alias("detail_id"),
-            _long("$.data.order_id").alias("order_id"),
-            _long("$.data.sku_id").alias("sku_id"),
-            _text("$.data.sku_name").alias("sku_name"),
-            _money("$.data.order_price").alias("order_price"),
-            _long("$.data.sku_num").alias("sku_num"),
-            _text("$.data.create_time").alias("create_time"),
-            *[_money(f"$.data.{c}").alias(c) for c in LINE_MONEY if c != "order_price"],
-            "change_seq",
-        )
-        .dropDuplicates(CHANGE_KEY)
-    )
+    rows = line_inserts(changes).drop("arrival_ts").dropDuplicates(CHANGE_KEY)
     values = [c for c in rows.columns if c not in ("detail_id", "change_seq")]
     latest = latest_by(rows, ["detail_id"], "change_seq", values)
     typed = latest.withColumn("create_ts", utc_text_timestamp(F.col("create_time")))
