@@ -9,4 +9,4 @@ PAGE_NO = 1
 PAGE_SIZE = 20
 TOP_K = 10
 # Starting offset per log-topic partition; partitions not listed are not read.
-START_OFFSETS = {0: 0, 1: 25, 2: 100, 3: 400}
+START_OFFSETS = {0: 50, 1: 1_000_000_000, 2: 2_000_000_040, 3: 3_500_000_000}
