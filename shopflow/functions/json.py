@@ -9,7 +9,7 @@ need. Numbers keep every digit because the variant stores them as decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,17 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text_col: str, name: str = "v") -> DataFrame:
+    """Adds ``name``, the VARIANT of JSON column ``text_col``, computed once per row.
+
+    The value comes out of a one-element generator. A plain projection would
+    let the optimizer push later filters below it and inline the parse into
+    each predicate, parsing the same text once per condition (measured about
+    three times slower); filters cannot be pushed below a generator.
+    """
+    return df.select("*", F.explode(F.array(parse(F.col(text_col)))).alias(name))
+
+
 def looks_like_object(text: Column) -> Column:
     """True when the text starts with '{' (after JSON white space).
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import json as J
-from shopflow.operators.common import broadcast_if_small, latest_by
+from shopflow.operators.common import broadcast_if_small, drop_copies, latest_by
 
 CHANGE_KEY = ["change_seq"]
 ROUTE_LIMIT_ROWS = 100_000
@@ -40,8 +40,7 @@ def parse_changes(db_changes: DataFrame) -> DataFrame:
     ``commit_ts``, ``has_data`` (data is an object), ``data`` (that object as
     JSON text, every digit kept) and ``data_id`` (data.id as text).
     """
-    v = J.parse(F.col("line"))
-    df = db_changes.select("change_seq", "topic_partition", "log_offset", "arrival_ts", "line", v.alias("v"))
+    df = J.with_parsed(db_changes.select("change_seq", "topic_partition", "log_offset", "arrival_ts", "line"), "line")
     v = F.col("v")
     parsed = (
         v.isNotNull()
@@ -73,7 +72,7 @@ def parsed_changes(changes: DataFrame) -> DataFrame:
     """One row per change with its parsed envelope fields."""
     return changes.select(
         "change_seq", "parsed", "table", "type", "commit_ts", "data", "data_id"
-    ).dropDuplicates(CHANGE_KEY)
+    ).transform(drop_copies)
 
 
 def classified(changes: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def classified(changes: DataFrame) -> DataFrame:
     return (
         changes.where(F.col("parsed") & F.col("op").isNotNull())
         .select("change_seq", "table", "type", "op")
-        .dropDuplicates(CHANGE_KEY)
+        .transform(drop_copies)
     )
 
 
@@ -134,7 +133,7 @@ def live_routing(routed: DataFrame) -> DataFrame:
     return (
         routed.where(F.col("parsed") & F.col("op").isNotNull())
         .select("change_seq", "table", "arrival_ts", "as_fact", "as_dim")
-        .dropDuplicates(CHANGE_KEY)
+        .transform(drop_copies)
     )
 
 
@@ -151,19 +150,20 @@ def fact_changes(routed: DataFrame) -> DataFrame:
     return (
         routed.where(F.col("parsed") & F.col("op").isNotNull() & F.col("has_data") & F.col("as_fact"))
         .select("change_seq", fact_topic(F.col("table"), F.col("op")).alias("topic"), "data")
-        .dropDuplicates(CHANGE_KEY)
+        .transform(drop_copies)
     )
 
 
+def dimension_rows(routed: DataFrame) -> DataFrame:
+    """Dimension changes as delivered (repeats kept), for consumers that take a latest row."""
+    return routed.where(
+        F.col("parsed") & F.col("op").isNotNull() & F.col("has_data") & F.col("as_dim") & F.col("data_id").isNotNull()
+    ).select("change_seq", "table", F.col("data_id").alias("id"), "op", "data")
+
+
 def dimension_changes(routed: DataFrame) -> DataFrame:
-    """Dimension changes with their table, row id, operation and data."""
-    return (
-        routed.where(
-            F.col("parsed") & F.col("op").isNotNull() & F.col("has_data") & F.col("as_dim") & F.col("data_id").isNotNull()
-        )
-        .select("change_seq", "table", F.col("data_id").alias("id"), "op", "data")
-        .dropDuplicates(CHANGE_KEY)
-    )
+    """Dimension changes with their table, row id, operation and data, one row per change."""
+    return drop_copies(dimension_rows(routed))
 
 
 def dimension_snapshot(dim_changes: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def destinations(routed: DataFrame) -> DataFrame:
         .when(F.size(routed_to) > 0, routed_to)
         .otherwise(F.array(F.lit("unrouted")))
     )
-    one = routed.select("change_seq", dests.alias("dests")).dropDuplicates(CHANGE_KEY)
+    one = drop_copies(routed.select("change_seq", dests.alias("dests")))
     return one.select("change_seq", F.explode("dests").alias("destination"))
 
 

@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33
 
 
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Removes repeated deliveries of a record from a projection that keeps its key.
+
+    The sources promise that rows equal on their key (record offset, change
+    or request sequence) are identical copies, so whole-row duplicates are
+    exactly the copies; a distinct plans as a hash aggregate with a map-side
+    partial step, cheaper than a sort-based keep-first per key.
+    """
+    return df.distinct()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` with a broadcast hint only when it has at most ``max_rows`` rows.
 

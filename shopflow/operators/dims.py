@@ -1,7 +1,8 @@
 """User and province dimensions from the change stream, and fact enrichment.
 
 A dimension row is the change with the highest ``change_seq`` for its id,
-whatever the arrival order; a row whose last change is a delete stays, so a
+whatever the arrival order (repeated deliveries of a change leave that
+maximum unchanged, so they need no separate pass); a row whose last change is a delete stays, so a
 fact referring to it still finds its attributes. Facts join dimensions on
 the id as text (ids are numbers in some streams and text in others). Joins
 are left joins: a fact with an unknown or null key keeps its row with null
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import json as J
 from shopflow.functions.time import age_years
-from shopflow.operators.cdc import CHANGE_KEY, table_changes
+from shopflow.operators.cdc import table_changes
 from shopflow.operators.common import latest_by
 
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
@@ -45,7 +46,6 @@ def user_dimension(changes: DataFrame, as_of) -> DataFrame:
             J.text(v, "$.data.gender").alias("gender"),
             J.text(v, "$.data.birthday").alias("birthday_text"),
         )
-        .dropDuplicates(CHANGE_KEY)
     )
     latest = latest_by(rows, ["user_id"], "change_seq", ["op", "gender", "birthday_text"])
     birthday = parse_birthday(F.col("birthday_text"))
@@ -72,7 +72,6 @@ def province_dimension(changes: DataFrame) -> DataFrame:
             J.text(v, "$.data.iso_3166_2").alias("iso_3166_2"),
             J.text(v, "$.data.area_code").alias("area_code"),
         )
-        .dropDuplicates(CHANGE_KEY)
     )
     latest = latest_by(rows, ["province_id"], "change_seq", ["province_name", "iso_code", "iso_3166_2", "area_code"])
     return latest.select("province_id", "province_name", "iso_code", "iso_3166_2", "area_code", "change_seq")
@@ -125,7 +124,6 @@ def enrich_user_as_of_arrival(headers: DataFrame, changes: DataFrame, salts: int
             "arrival_ts",
             J.text(v, "$.data.gender").alias("gender"),
         )
-        .dropDuplicates(CHANGE_KEY)
     )
     salted_users = user_rows.select(
         "user_key",

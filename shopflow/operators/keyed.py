@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import json as J
+from shopflow.operators.common import drop_copies
 
 KEY = "id"
 # The collection's fields and their types, in column order.
@@ -35,30 +36,29 @@ COLUMNS = [KEY, *FIELD_NAMES]
 
 
 def parse_requests(writes: DataFrame) -> DataFrame:
-    """One row per request with, for each field, whether the doc gives it and its value."""
-    v = J.parse(F.col("doc"))
-    df = writes.select("write_seq", "op", "doc_id", v.alias("v")).where(F.col("write_seq").isNotNull())
+    """Each request with, for each field, whether the doc gives it and its value.
+
+    Retried copies are kept: every consumer takes a per-id maximum, which a
+    copy cannot change, except creates, which remove them.
+    """
+    df = J.with_parsed(writes.select("write_seq", "op", "doc_id", "doc").where(F.col("write_seq").isNotNull()), "doc")
     cols = []
     for name, dtype in FIELDS:
         path = f"$.{name}"
         cols.append(J.node(F.col("v"), path).isNotNull().alias(f"has_{name}"))
         cols.append(F.try_variant_get(F.col("v"), path, dtype).alias(name))
-    return df.select("write_seq", "op", "doc_id", *cols).dropDuplicates(["write_seq"])
+    return df.select("write_seq", "op", "doc_id", *cols)
 
 
-def _new_ids(creates: DataFrame, token: str | None) -> Column:
+def _new_ids(token: str | None) -> Column:
     token = token or uuid.uuid4().hex
     return F.concat(F.lit(f"auto-{token}-"), F.col("write_seq").cast("string"))
 
 
-def _doc(df: DataFrame) -> list[Column]:
+def _doc() -> list[Column]:
     return [F.col(c) for c in FIELD_NAMES]
 
 
-def _cast_fields() -> list[Column]:
-    return [F.col(name).cast(dtype).alias(name) for name, dtype in FIELDS]
-
-
 def apply_writes(docs: DataFrame, writes: DataFrame, token: str | None = None) -> DataFrame:
     """New collection state after all requests; ``created`` marks documents from create requests.
 
@@ -70,7 +70,7 @@ def apply_writes(docs: DataFrame, writes: DataFrame, token: str | None = None) -
     touched = req.where(F.col("op").isin("index", "delete", "update") & F.col("doc_id").isNotNull())
     is_reset = F.col("op").isin("index", "delete")
     reset = F.max(
-        F.when(is_reset, F.struct(F.col("write_seq"), (F.col("op") == "index").alias("is_index"), *_doc(req)))
+        F.when(is_reset, F.struct(F.col("write_seq"), (F.col("op") == "index").alias("is_index"), *_doc()))
     ).alias("reset")
     updates = [
         F.max(
@@ -102,8 +102,8 @@ def apply_writes(docs: DataFrame, writes: DataFrame, token: str | None = None) -
 
 def created_documents(req: DataFrame, token: str | None = None) -> DataFrame:
     """Documents of create requests, each with a newly generated id, and its write_seq."""
-    creates = req.where(F.col("op") == "create")
-    return creates.select(_new_ids(creates, token).alias(KEY), *_doc(creates), "write_seq")
+    creates = drop_copies(req.where(F.col("op") == "create"))
+    return creates.select(_new_ids(token).alias(KEY), *_doc(), "write_seq")
 
 
 def upsert(docs: DataFrame, writes: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import json as J
 from shopflow.functions.time import epoch_ms_date, epoch_ms_hour
+from shopflow.operators.common import drop_copies
 
 RECORD_KEY = ["topic_partition", "log_offset"]
 
@@ -55,8 +56,7 @@ def parse_records(app_log: DataFrame) -> DataFrame:
     (why an invalid record is rejected) and the ``has_page``/``has_start``/
     ``has_err`` flags, which are false for invalid records.
     """
-    v = J.parse(F.col("line"))
-    df = app_log.select("topic_partition", "log_offset", "arrival_ts", "line", v.alias("v"))
+    df = J.with_parsed(app_log.select("topic_partition", "log_offset", "arrival_ts", "line"), "line")
     v = F.col("v")
     is_obj = v.isNotNull() & J.looks_like_object(F.col("line"))
     mid = J.text(v, "$.common.mid")
@@ -120,7 +120,7 @@ def parsed_log(records: DataFrame) -> DataFrame:
         F.greatest(n_displays, F.lit(0)).cast("int").alias("n_displays"),
         F.greatest(n_actions, F.lit(0)).cast("int").alias("n_actions"),
         "line",
-    ).dropDuplicates(RECORD_KEY)
+    ).transform(drop_copies)
 
 
 def rejects(records: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def rejects(records: DataFrame) -> DataFrame:
     return (
         records.where(~F.col("valid"))
         .select("topic_partition", "log_offset", "arrival_ts", "reason", F.col("line").alias("raw"))
-        .dropDuplicates(RECORD_KEY)
+        .transform(drop_copies)
     )
 
 
@@ -144,18 +144,19 @@ def errors(records: DataFrame) -> DataFrame:
             J.compact(F.col("v"), "$.err").alias("err"),
             F.col("line").alias("raw"),
         )
-        .dropDuplicates(RECORD_KEY)
+        .transform(drop_copies)
     )
 
 
-def pages(records: DataFrame) -> DataFrame:
-    """One flat row per page view: device fields, page fields and ``ts``."""
+def pages(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One flat row per page view: device fields, page fields and ``ts``.
+
+    ``dedupe=False`` keeps repeated deliveries, for consumers that are
+    unaffected by them (first entries, distinct counts) and so save a shuffle.
+    """
     v = F.col("v")
-    return (
-        _page_records(records)
-        .select("topic_partition", "log_offset", *_common(v), *_page(v), "ts")
-        .dropDuplicates(RECORD_KEY)
-    )
+    rows = _page_records(records).select("topic_partition", "log_offset", *_common(v), *_page(v), "ts")
+    return drop_copies(rows) if dedupe else rows
 
 
 def displays(records: DataFrame) -> DataFrame:
@@ -182,7 +183,7 @@ def displays(records: DataFrame) -> DataFrame:
         J.text(d, "$.order").alias("display_order"),
         J.text(d, "$.pos_id").alias("display_pos_id"),
         "ts",
-    ).dropDuplicates(RECORD_KEY + ["display_seq"])
+    ).transform(drop_copies)
 
 
 def actions(records: DataFrame) -> DataFrame:
@@ -208,7 +209,7 @@ def actions(records: DataFrame) -> DataFrame:
         J.text(a, "$.item_type").alias("action_item_type"),
         J.as_long(a, "$.ts").alias("action_ts"),
         "ts",
-    ).dropDuplicates(RECORD_KEY + ["action_seq"])
+    ).transform(drop_copies)
 
 
 def starts(records: DataFrame) -> DataFrame:
@@ -231,7 +232,7 @@ def starts(records: DataFrame) -> DataFrame:
             num("$.start.open_ad_skip_ms").alias("open_ad_skip_ms"),
             "ts",
         )
-        .dropDuplicates(RECORD_KEY)
+        .transform(drop_copies)
     )
 
 
@@ -275,7 +276,7 @@ def output_counts(records: DataFrame) -> DataFrame:
         "has_start",
         F.coalesce(F.size(J.elements(v, "$.displays")), F.lit(0)).alias("nd"),
         F.coalesce(F.size(J.elements(v, "$.actions")), F.lit(0)).alias("na"),
-    ).dropDuplicates(RECORD_KEY)
+    ).transform(drop_copies)
     ok = F.col("valid") & ~F.col("has_err")
     page = ok & F.col("has_page")
 

@@ -1,7 +1,8 @@
 """Order headers and lines from the change stream, their joins and the wide order table.
 
 Headers are inserts of ``order_info`` and lines inserts of ``order_detail``
-(exact table names), one per id: the insert with the highest ``change_seq``.
+(exact table names), one per id: the insert with the highest ``change_seq``
+(a maximum, so repeated deliveries need no separate pass).
 Ids and counts are longs and money is decimal(16,2), quoted numbers
 included; absent or null numbers read as 0. ``create_time`` is UTC text;
 rows whose time does not parse are left out of the joins.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import json as J
 from shopflow.functions.time import text_date, text_hour, utc_text_timestamp
-from shopflow.operators.cdc import CHANGE_KEY, table_changes
+from shopflow.operators.cdc import table_changes
 from shopflow.operators.common import latest_by
 from shopflow.operators.dims import enrich_province, enrich_user
 
@@ -103,7 +104,7 @@ def line_inserts(changes: DataFrame) -> DataFrame:
 
 def header_rows(changes: DataFrame, keep_unparsed_time: bool = False) -> DataFrame:
     """Typed order headers as first inserted, one per order id."""
-    rows = header_inserts(changes).dropDuplicates(CHANGE_KEY)
+    rows = header_inserts(changes)
     values = [c for c in rows.columns if c not in ("id", "change_seq")]
     latest = latest_by(rows, ["id"], "change_seq", values)
     typed = latest.withColumn("create_ts", utc_text_timestamp(F.col("create_time")))
@@ -118,7 +119,7 @@ def headers(changes: DataFrame) -> DataFrame:
 
 def lines(changes: DataFrame) -> DataFrame:
     """Typed order lines as inserted, one per line id; a line delivered twice gives one row."""
-    rows = line_inserts(changes).drop("arrival_ts").dropDuplicates(CHANGE_KEY)
+    rows = line_inserts(changes).drop("arrival_ts")
     values = [c for c in rows.columns if c not in ("detail_id", "change_seq")]
     latest = latest_by(rows, ["detail_id"], "change_seq", values)
     typed = latest.withColumn("create_ts", utc_text_timestamp(F.col("create_time")))
@@ -137,7 +138,6 @@ def header_snapshot(changes: DataFrame) -> DataFrame:
             _text("$.data.operate_time").alias("operate_time"),
             _money("$.data.total_amount").alias("total_amount"),
         )
-        .dropDuplicates(CHANGE_KEY)
     )
     latest = latest_by(rows, ["id"], "change_seq", ["op", "order_status", "operate_time", "total_amount"])
     return latest.select("id", "op", "order_status", "operate_time", "total_amount", "change_seq")

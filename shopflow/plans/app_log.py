@@ -84,7 +84,7 @@ def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
         "mid",
         "has_err",
         J.text(F.col("v"), "$.common.vc").alias("version_code"),
-    ).dropDuplicates(logs.RECORD_KEY)
+    ).distinct()
 
 
 def late_log_records(spark: SparkSession, base_dir: str) -> DataFrame:

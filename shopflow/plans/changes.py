@@ -47,7 +47,7 @@ def dimension_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dimension_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current row of every dimension record."""
-    return cdc.dimension_snapshot(dimension_changes(spark, base_dir))
+    return cdc.dimension_snapshot(cdc.dimension_rows(routed(spark, base_dir)))
 
 
 def route_counts(spark: SparkSession, base_dir: str) -> DataFrame:

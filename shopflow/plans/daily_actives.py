@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import dau, dims
+from shopflow.operators import dau, dims, logs
 from shopflow.plans import defaults
-from shopflow.plans.app_log import log_pages
+from shopflow.plans.app_log import log_pages, records
 from shopflow.plans.changes import changes
 
 
@@ -16,8 +16,13 @@ def session_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     return dau.session_entries(log_pages(spark, base_dir))
 
 
+def _entries_with_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    # Repeated deliveries cannot change a first entry or a distinct count, so they are not removed first.
+    return dau.session_entries(logs.pages(records(spark, base_dir), dedupe=False))
+
+
 def _first(spark: SparkSession, base_dir: str, payload: list[str] | None = None) -> DataFrame:
-    return dau.first_entries(session_entries(spark, base_dir), payload)
+    return dau.first_entries(_entries_with_repeats(spark, base_dir), payload)
 
 
 def daily_first_entry(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,7 +59,7 @@ def dau_realtime(spark: SparkSession, base_dir: str, day: str = defaults.DAY) ->
 
 def approx_daily_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct active devices per day from mergeable sketches."""
-    return dau.approx_devices(session_entries(spark, base_dir))
+    return dau.approx_devices(_entries_with_repeats(spark, base_dir))
 
 
 def day_scan(spark: SparkSession, base_dir: str, day: str = defaults.DAY, table: DataFrame | None = None) -> DataFrame:
