@@ -49,7 +49,7 @@ def test_full_rank_has_no_single_partition_window(spark, sf0001):
 
 def test_first_entries_aggregate_partially_before_the_shuffle(spark, sf0001):
     plan = plan_text(daily_actives.daily_first_entry(spark, sf0001))
-    assert "partial_min" in plan and plan.count("Exchange") == 1, plan
+    assert "partial_min" in plan and len(re.findall(r"\+- Exchange", plan)) == 1, plan
 
 
 def test_route_lookup_does_not_shuffle_changes(spark, sf0001):
