@@ -10,6 +10,7 @@ from shopflow.operators import orders, reports, search
 from shopflow.plans import defaults
 from shopflow.plans.changes import changes
 from shopflow.plans.orders import order_wide_join
+from shopflow.session import materialize
 
 
 def _matching(spark: SparkSession, base_dir: str, q: str, day: str) -> DataFrame:
@@ -38,11 +39,16 @@ def item_hit_total(spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QU
     return _matching(spark, base_dir, q, day).agg(F.count(F.lit(1)).cast("long").alias("total"))
 
 
+def _day_lines(spark: SparkSession, base_dir: str, day: str) -> DataFrame:
+    """All wide order lines of one day, computed once: scoring reads them several times."""
+    lines = order_wide_join(spark, base_dir).where(F.col("create_date") == F.lit(day).cast("date"))
+    return materialize(lines, "day_lines")
+
+
 def bm25_rank(spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY) -> DataFrame:
     """An item's matching lines on a day, scored and ranked by relevance."""
-    day_lines = order_wide_join(spark, base_dir).where(F.col("create_date") == F.lit(day).cast("date"))
-    scored = search.bm25_scores(day_lines, search.query_token_list(spark, q), "sku_name")
-    return search.ranked(scored.select("detail_id", "score"), "detail_id")
+    scored = search.bm25_scores(_day_lines(spark, base_dir, day), search.query_token_list(spark, q), "sku_name")
+    return search.ranked(materialize(scored.select("detail_id", "score"), "bm25_scores"), "detail_id")
 
 
 def item_detail_page(
@@ -55,8 +61,7 @@ def item_detail_page(
 ) -> DataFrame:
     """One page of an item's lines on a day, most relevant first, matched words highlighted."""
     search.check_page(page_no, page_size)
-    day_lines = order_wide_join(spark, base_dir).where(F.col("create_date") == F.lit(day).cast("date"))
-    scored = search.bm25_scores(day_lines, search.query_token_list(spark, q), "sku_name")
+    scored = search.bm25_scores(_day_lines(spark, base_dir, day), search.query_token_list(spark, q), "sku_name")
     page = search.page_of(scored, search.rank_order("detail_id"), page_no, page_size)
     page = search.highlighted(page, q, "sku_name", "sku_name")
     return page.select(

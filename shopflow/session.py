@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session clock, adaptive execution (runtime
 # re-planning, skew-join splitting, broadcast only for sides measured small).
@@ -43,3 +43,17 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/shopflow/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and read back, with its lineage cut.
+
+    For frames that several later jobs read (statistics, sampling for a
+    sort, counts). The rows are written once as Parquet in a fresh folder
+    under the shared root (``spark.checkpoint.dir``), so a lost executor
+    loses nothing; a reliable RDD checkpoint would compute the frame twice.
+    """
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, name)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
