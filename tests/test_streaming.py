@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def test_daily_active_table_stream_equals_batch(spark, sf0001, scratch):
     table = dau_stream.read_daily_active_table(spark, out, schema)
     same(table, daily_actives.daily_active_devices(spark, sf0001, "2025-06-15"))
     one_day = table.where(F.col("dt") == F.lit("2025-06-10").cast("date"))
-    assert "PartitionFilters: [isnotnull(dt)" in plan_text(one_day)
+    assert re.search(r"PartitionFilters: \[[^\]]*\(dt#\d+ = 2025-06-10\)", plan_text(one_day))
 
 
 def test_daily_counts_stream_survives_restart(spark, sf0001, scratch):
