@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.time import epoch_ms_date, epoch_ms_hour
+from shopflow.functions.time import epoch_ms_date, epoch_ms_hour, previous_day
 from shopflow.operators.common import earliest_by
 from shopflow.operators.dims import enrich_province, enrich_user
 from shopflow.operators.logs import PAGE_ROW_COLUMNS
@@ -92,7 +92,7 @@ def dau_realtime(first: DataFrame, day) -> DataFrame:
     a day without data.
     """
     td = _day(day)
-    yd = F.date_sub(td, 1)
+    yd = previous_day(td)
     hourly = (
         first.where((F.col("dt") == td) | (F.col("dt") == yd))
         .groupBy("dt", "hr")

@@ -42,10 +42,6 @@ COMMON_COLUMNS = [name for name, _ in COMMON_FIELDS]
 PAGE_COLUMNS = ["page_id", "last_page_id", "page_item", "page_item_type", "during_time", "sourceType"]
 PAGE_ROW_COLUMNS = COMMON_COLUMNS + PAGE_COLUMNS + ["ts"]
 
-DISPLAY_COLUMNS = ["display_type", "display_item", "display_item_type", "display_order", "display_pos_id"]
-ACTION_COLUMNS = ["action_id", "action_item", "action_item_type", "action_ts"]
-START_COLUMNS = ["entry", "open_ad_id", "loading_time_ms", "open_ad_ms", "open_ad_skip_ms"]
-
 OUTPUTS = ["page", "display", "action", "start", "error", "reject"]
 
 

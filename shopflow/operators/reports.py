@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import match_all, query_tokens, tokenize
-from shopflow.functions.time import epoch_ms_date
+from shopflow.functions.time import epoch_ms_date, text_date, timestamp_date
 
 GROUP_LIMIT = 100
 # Display names of gender codes.
@@ -157,9 +157,7 @@ def late_arrivals(valid_records: DataFrame) -> DataFrame:
     """Per UTC arrival day: valid records and how late they arrived relative to their event time."""
     lateness_us = F.unix_micros(F.col("arrival_ts")) - F.col("ts") * F.lit(1000)
     return valid_records.select(
-        F.date_from_unix_date(F.floor(F.unix_micros("arrival_ts") / F.lit(86_400_000_000)).cast("int")).alias(
-            "arrival_date"
-        ),
+        timestamp_date(F.col("arrival_ts")).alias("arrival_date"),
         lateness_us.alias("late_us"),
     ).groupBy("arrival_date").agg(
         F.count(F.lit(1)).cast("long").alias("records"),
@@ -170,6 +168,36 @@ def late_arrivals(valid_records: DataFrame) -> DataFrame:
     )
 
 
+def page_transitions(pages: DataFrame) -> DataFrame:
+    """Per UTC day, moves from one page to the next: count and distinct devices.
+
+    A move is a page row whose previous page is known (``last_page_id`` set
+    and not empty); visit entries start a visit and are no move.
+    """
+    moves = pages.where(F.col("last_page_id").isNotNull() & (F.col("last_page_id") != "")).select(
+        epoch_ms_date(F.col("ts")).alias("dt"),
+        F.col("last_page_id").alias("from_page"),
+        F.col("page_id").alias("to_page"),
+        "mid",
+    )
+    per_device = moves.groupBy("dt", "from_page", "to_page", "mid").agg(F.count(F.lit(1)).alias("n"))
+    return per_device.groupBy("dt", "from_page", "to_page").agg(
+        F.sum("n").cast("long").alias("moves"), F.count(F.lit(1)).cast("long").alias("devices")
+    )
+
+
+def status_by_day(headers: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per header day (as first inserted), orders by their current status; deleted ones counted apart."""
+    current = snapshot.select(F.col("id").alias("s_id"), F.col("order_status").alias("status"), "op")
+    joined = headers.select("id", text_date(F.col("create_time")).alias("create_date")).join(
+        current, F.col("id") == F.col("s_id"), "left"
+    )
+    return joined.groupBy("create_date", F.col("status").alias("order_status")).agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.count(F.when(F.col("op") == "D", 1)).cast("long").alias("deleted"),
+    )
+
+
 def replayed_lines(app_log: DataFrame) -> DataFrame:
     """Non-empty lines held by more than one row: copies, distinct records, first offset.
 

@@ -113,6 +113,11 @@ def action_counts_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.actions_by_type(log_actions(spark, base_dir))
 
 
+def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, page-to-page moves and the devices making them, for funnel dashboards."""
+    return reports.page_transitions(log_pages(spark, base_dir))
+
+
 def start_loading_by_entry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per launch entry point: launches and loading times."""
     return reports.loading_by_entry(log_starts(spark, base_dir))

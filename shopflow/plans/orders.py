@@ -79,6 +79,12 @@ def enrich_as_of_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     return hdr.join(known, "id", "left").select("id", "user_id", "user_gender", "user_change_seq")
 
 
+def order_status_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per header day, orders by current status after all updates and deletes."""
+    chg = changes(spark, base_dir)
+    return reports.status_by_day(orders.headers(chg), orders.header_snapshot(chg))
+
+
 def daily_sales_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day and province: lines, orders and sales of the wide order table."""
     return reports.sales_by_province(order_wide_join(spark, base_dir))
