@@ -4,11 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 # Bits of monotonically_increasing_id that hold the row number within a partition.
 _ROW_BITS = 33
 
 
+def conform(df: DataFrame, target: StructType) -> DataFrame:
+    """``df`` reshaped to ``target``: same-named columns of the same type are copied.
+
+    Every other target field takes its default, 0 for numbers and null
+    otherwise, so records of one shape can be bound to another by name.
+    """
+    have = {f.name: f.dataType for f in df.schema.fields}
+    cols = []
+    for field in target.fields:
+        if have.get(field.name) == field.dataType:
+            cols.append(F.col(field.name))
+        elif isinstance(field.dataType, NumericType):
+            cols.append(F.lit(0).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def drop_copies(df: DataFrame) -> DataFrame:
     """Removes repeated deliveries of a record from a projection that keeps its key.
 

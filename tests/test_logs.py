@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from shopflow.operators import dau, logs
 
 ARRIVAL = dt.datetime(2025, 6, 1, 12, 0, 0)
@@ -104,3 +106,29 @@ def test_first_entry_per_device_and_day(spark):
     assert dau.dau_by_hour(first, "2025-06-11").count() == 0
     realtime = {(r["series"], r["hr"]): r["value"] for r in dau.dau_realtime(first, "2025-06-10").collect()}
     assert realtime == {("dauTotal", None): 1, ("dauTd", "00"): 1, ("dauYd", "23"): 1}
+
+
+def test_conform_copies_matching_fields_and_defaults_the_rest(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from shopflow.operators.common import conform
+
+    # A page row with only a few fields set, bound to a wider target shape.
+    src = spark.createDataFrame([("mid1001", "uid101", "prov101", 0, 123456)], "mid string, user_id string, province_id string, during_time int, ts long")
+    target = StructType([StructField("mid", StringType()), StructField("during_time", LongType()), StructField("ts", LongType()),
+                         StructField("page_id", StringType()), StructField("user_age", LongType())])
+    row = conform(src, target).first()
+    assert tuple(row) == ("mid1001", 0, 123456, None, 0)
+
+
+def test_messages_route_rows_to_their_topic(spark, scratch):
+    from shopflow.sources import sinks
+
+    df = spark.createDataFrame([("m1", "a", None), ("m2", "b", 3)], "mid string, t string, n int")
+    msgs = sinks.messages(df, topic=F.concat(F.lit("T_"), F.upper("t")), key="mid")
+    got = {r["key"]: (r["topic"], json.loads(r["value"])) for r in msgs.collect()}
+    assert got == {"m1": ("T_A", {"mid": "m1", "t": "a"}), "m2": ("T_B", {"mid": "m2", "t": "b", "n": 3})}
+    sinks.publish(msgs, path=f"{scratch}/out", batch_id=7)
+    sinks.publish(msgs, path=f"{scratch}/out", batch_id=7)
+    back = sinks.read_batches(spark, f"{scratch}/out", msgs.schema)
+    assert sinks.one_per_key(back, ["topic", "key"]).count() == 2
