@@ -67,7 +67,11 @@ def test_daily_active_table_stream_equals_batch(spark, sf0001, scratch):
         return dims.user_dimension(chg, "2025-06-15"), dims.province_dimension(chg)
 
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    run(dau_stream.start_daily_active_table(spark, f"{src}/*", out, ck, loader, ONCE, max_files_per_trigger=1))
+    query = dau_stream.start_daily_active_table(spark, f"{src}/*", out, ck, loader, ONCE, max_files_per_trigger=1)
+    run(query)
+    stages = [p["observedMetrics"][dau_stream.STAGE_METRICS] for p in query.recentProgress if p.get("observedMetrics")]
+    assert stages and all(s["entry_rows"] <= s["page_rows"] for s in stages)
+    assert sum(s["page_rows"] for s in stages) >= logs.pages(logs.parse_records(raw)).count()
     run(dau_stream.start_daily_active_table(spark, f"{src}/*", out, ck, loader, ONCE))
     schema = dau_stream.table_schema(spark, raw.schema, loader)
     table = dau_stream.read_daily_active_table(spark, out, schema)
