@@ -119,43 +119,45 @@ def parsed_log(records: DataFrame) -> DataFrame:
     ).transform(drop_copies)
 
 
-def rejects(records: DataFrame) -> DataFrame:
+def _once(df: DataFrame, dedupe: bool) -> DataFrame:
+    return drop_copies(df) if dedupe else df
+
+
+def rejects(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Invalid records with the reason and the raw line, for quarantine."""
-    return (
-        records.where(~F.col("valid"))
-        .select("topic_partition", "log_offset", "arrival_ts", "reason", F.col("line").alias("raw"))
-        .transform(drop_copies)
+    rows = records.where(~F.col("valid")).select(
+        "topic_partition", "log_offset", "arrival_ts", "reason", F.col("line").alias("raw")
     )
+    return _once(rows, dedupe)
 
 
-def errors(records: DataFrame) -> DataFrame:
+def errors(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid records with an error report: the error as JSON text and the whole raw line."""
-    return (
-        records.where(F.col("valid") & F.col("has_err"))
-        .select(
-            "topic_partition",
-            "log_offset",
-            "mid",
-            "ts",
-            J.compact(F.col("v"), "$.err").alias("err"),
-            F.col("line").alias("raw"),
-        )
-        .transform(drop_copies)
+    rows = records.where(F.col("valid") & F.col("has_err")).select(
+        "topic_partition",
+        "log_offset",
+        "mid",
+        "ts",
+        J.compact(F.col("v"), "$.err").alias("err"),
+        F.col("line").alias("raw"),
     )
+    return _once(rows, dedupe)
 
 
 def pages(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """One flat row per page view: device fields, page fields and ``ts``.
 
-    ``dedupe=False`` keeps repeated deliveries, for consumers that are
-    unaffected by them (first entries, distinct counts) and so save a shuffle.
+    ``dedupe=False`` (on every output here) keeps repeated deliveries, for
+    consumers that are unaffected by them (first entries, distinct counts)
+    or remove them later (stream sinks, whose readers keep one row per key),
+    and so saves a shuffle.
     """
     v = F.col("v")
     rows = _page_records(records).select("topic_partition", "log_offset", *_common(v), *_page(v), "ts")
-    return drop_copies(rows) if dedupe else rows
+    return _once(rows, dedupe)
 
 
-def displays(records: DataFrame) -> DataFrame:
+def displays(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per displayed item of a page view, with its 1-based position."""
     v = F.col("v")
     exploded = _page_records(records).select(
@@ -179,10 +181,10 @@ def displays(records: DataFrame) -> DataFrame:
         J.text(d, "$.order").alias("display_order"),
         J.text(d, "$.pos_id").alias("display_pos_id"),
         "ts",
-    ).transform(drop_copies)
+    ).transform(lambda df: _once(df, dedupe))
 
 
-def actions(records: DataFrame) -> DataFrame:
+def actions(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per user action on a page view; keeps the action's and the page's time."""
     v = F.col("v")
     exploded = _page_records(records).select(
@@ -205,10 +207,10 @@ def actions(records: DataFrame) -> DataFrame:
         J.text(a, "$.item_type").alias("action_item_type"),
         J.as_long(a, "$.ts").alias("action_ts"),
         "ts",
-    ).transform(drop_copies)
+    ).transform(lambda df: _once(df, dedupe))
 
 
-def starts(records: DataFrame) -> DataFrame:
+def starts(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per app launch, whether or not the record also has a page."""
     v = F.col("v")
 
@@ -228,7 +230,7 @@ def starts(records: DataFrame) -> DataFrame:
             num("$.start.open_ad_skip_ms").alias("open_ad_skip_ms"),
             "ts",
         )
-        .transform(drop_copies)
+        .transform(lambda df: _once(df, dedupe))
     )
 
 

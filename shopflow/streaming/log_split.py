@@ -7,6 +7,8 @@ the record key, so replays and re-read records change nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -36,11 +38,23 @@ OUTPUT_KEYS = {
 
 
 def write_split_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Writes the six outputs of one micro-batch of raw log rows."""
+    """Writes the six outputs of one micro-batch of raw log rows.
+
+    Copies are not removed here: a copy may arrive in any later batch, so the
+    readers remove them anyway, and each write stays a map-only pass over
+    the parsed batch.
+    """
     records = logs.parse_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, fn in OUTPUT_FUNCTIONS.items():
-            sinks.append_batch(fn(records), f"{out_dir}/{name}", batch_id)
+        records.count()
+        # The six writes read the same cached batch; running them as concurrent jobs keeps all cores busy.
+        with ThreadPoolExecutor(max_workers=len(OUTPUT_FUNCTIONS)) as pool:
+            futures = [
+                pool.submit(sinks.append_batch, fn(records, dedupe=False), f"{out_dir}/{name}", batch_id)
+                for name, fn in OUTPUT_FUNCTIONS.items()
+            ]
+            for future in futures:
+                future.result()
     finally:
         records.unpersist()
 
