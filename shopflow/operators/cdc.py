@@ -145,13 +145,15 @@ def dim_key(table: Column) -> Column:
     return F.concat(F.lit("DIM:"), F.upper(table))
 
 
-def fact_changes(routed: DataFrame) -> DataFrame:
-    """Fact changes forwarded as their row data, named by destination stream."""
-    return (
-        routed.where(F.col("parsed") & F.col("op").isNotNull() & F.col("has_data") & F.col("as_fact"))
-        .select("change_seq", fact_topic(F.col("table"), F.col("op")).alias("topic"), "data")
-        .transform(drop_copies)
+def fact_changes(routed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Fact changes forwarded as their row data, named by destination stream.
+
+    ``dedupe=False`` keeps repeated deliveries for sinks whose readers remove them.
+    """
+    rows = routed.where(F.col("parsed") & F.col("op").isNotNull() & F.col("has_data") & F.col("as_fact")).select(
+        "change_seq", fact_topic(F.col("table"), F.col("op")).alias("topic"), "data"
     )
+    return drop_copies(rows) if dedupe else rows
 
 
 def dimension_rows(routed: DataFrame) -> DataFrame:
@@ -173,7 +175,7 @@ def dimension_snapshot(dim_changes: DataFrame) -> DataFrame:
     )
 
 
-def destinations(routed: DataFrame) -> DataFrame:
+def destinations(routed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Each change with the destinations it reaches (one row per destination).
 
     Unparsable lines and changes without a data object go to 'reject',
@@ -193,8 +195,8 @@ def destinations(routed: DataFrame) -> DataFrame:
         .when(F.size(routed_to) > 0, routed_to)
         .otherwise(F.array(F.lit("unrouted")))
     )
-    one = drop_copies(routed.select("change_seq", dests.alias("dests")))
-    return one.select("change_seq", F.explode("dests").alias("destination"))
+    one = routed.select("change_seq", dests.alias("dests"))
+    return (drop_copies(one) if dedupe else one).select("change_seq", F.explode("dests").alias("destination"))
 
 
 def destination_counts(routed: DataFrame) -> DataFrame:
