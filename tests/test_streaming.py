@@ -124,3 +124,27 @@ def test_change_routing_reloads_routes_each_batch(spark, sf0001, scratch):
     assert change_routing.read_facts(spark, out).where(F.col("topic") == "DWD_ORDER_DETAIL_I").count() > 0
     expected_dims = cdc.dimension_snapshot(cdc.dimension_changes(cdc.with_routes(cdc.parse_changes(raw), read_table(spark, sf0001, "table_routes"))))
     same(change_routing.read_dimension_table(spark, out), expected_dims)
+
+
+def test_same_batch_written_twice_changes_nothing(spark, sf0001, scratch):
+    raw = read_table(spark, sf0001, "app_log")
+    out = f"{scratch}/out"
+    log_split.write_split_batch(raw, 3, out)
+    before = {n: rows_of_spark(log_split.read_output(spark, out, n, raw.schema)) for n in log_split.OUTPUT_FUNCTIONS}
+    log_split.write_split_batch(raw, 3, out)
+    for name, rows in before.items():
+        assert sorted(rows_of_spark(log_split.read_output(spark, out, name, raw.schema)), key=repr) == sorted(rows, key=repr)
+
+
+def test_start_offsets(spark, sf0001):
+    import json
+
+    from shopflow.sources.stream import from_offsets, kafka_starting_offsets
+
+    assert json.loads(kafka_starting_offsets("logs", {2: 40, 0: 7})) == {"logs": {"0": 7, "2": 40}}
+    raw = read_table(spark, sf0001, "app_log")
+    got = from_offsets(raw, {0: 10, 3: 3_000_000_050}).select("topic_partition", "log_offset").distinct().collect()
+    assert got and all((r[0] == 0 and r[1] >= 10) or (r[0] == 3 and r[1] >= 3_000_000_050) for r in got)
+    expected = raw.where("(topic_partition = 0 AND log_offset >= 10) OR (topic_partition = 3 AND log_offset >= 3000000050)")
+    assert len(got) == expected.select("topic_partition", "log_offset").distinct().count()
+    assert from_offsets(raw, {}).count() == 0
