@@ -87,26 +87,31 @@ def dau_by_hour(first: DataFrame, day) -> DataFrame:
 def dau_realtime(first: DataFrame, day) -> DataFrame:
     """Dashboard rows (series, hr, value): today's total, hourly counts today and yesterday.
 
-    One aggregation over the two days feeds both the hourly series and the
-    total; the total row is a global aggregate, so it is present (0) even for
-    a day without data.
+    One rollup over the two days gives the hourly counts and the day
+    subtotal in a single pass over the first entries (a separate total
+    branch would have its day filter pushed below the grouping and compute
+    the first entries again). A zero total row is merged in, so the total is
+    present even for a day without data.
     """
     td = _day(day)
     yd = previous_day(td)
-    hourly = (
+    rolled = (
         first.where((F.col("dt") == td) | (F.col("dt") == yd))
-        .groupBy("dt", "hr")
-        .agg(F.count(F.lit(1)).cast("long").alias("value"))
+        .rollup("dt", "hr")
+        .agg(F.count(F.lit(1)).cast("long").alias("value"), F.grouping_id().alias("level"))
     )
-    series = hourly.select(
-        F.when(F.col("dt") == td, F.lit("dauTd")).otherwise(F.lit("dauYd")).alias("series"), "hr", "value"
+    hourly = F.col("level") == 0
+    series = (
+        F.when(hourly & (F.col("dt") == td), F.lit("dauTd"))
+        .when(hourly & (F.col("dt") == yd), F.lit("dauYd"))
+        .when((F.col("level") == 1) & (F.col("dt") == td), F.lit("dauTotal"))
     )
-    total = hourly.where(F.col("dt") == td).agg(
-        F.lit("dauTotal").alias("series"),
-        F.lit(None).cast("string").alias("hr"),
-        F.coalesce(F.sum("value"), F.lit(0)).cast("long").alias("value"),
+    rows = rolled.select(series.alias("series"), F.when(hourly, F.col("hr")).alias("hr"), "value")
+    zero = first.sparkSession.range(1).select(
+        F.lit("dauTotal").alias("series"), F.lit(None).cast("string").alias("hr"), F.lit(0).cast("long").alias("value")
     )
-    return series.unionByName(total)
+    merged = rows.where(F.col("series").isNotNull()).unionByName(zero)
+    return merged.groupBy("series", "hr").agg(F.sum("value").cast("long").alias("value"))
 
 
 def approx_devices(entries: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -106,7 +106,7 @@ def enrich_province(facts: DataFrame, provinces: DataFrame, key: str = "province
 
 
 def enrich_user_as_of_arrival(headers: DataFrame, changes: DataFrame, salts: int = 8) -> DataFrame:
-    """Per header, the user's gender as known when the header arrived.
+    """Per header (id, user_id), the user's gender as known when the header arrived.
 
     Among the user's changes that arrived at or before the header, the one
     with the highest ``change_seq`` wins; later changes never revise a row.
@@ -132,6 +132,7 @@ def enrich_user_as_of_arrival(headers: DataFrame, changes: DataFrame, salts: int
         F.lit(0).alias("_side"),
         F.struct("change_seq", "gender").alias("_change"),
         F.lit(None).cast("long").alias("id"),
+        F.lit(None).cast("long").alias("user_id"),
     )
     hdr = headers.select(
         F.col("user_id").cast("string").alias("user_key"),
@@ -140,6 +141,7 @@ def enrich_user_as_of_arrival(headers: DataFrame, changes: DataFrame, salts: int
         F.lit(1).alias("_side"),
         F.lit(None).cast("struct<change_seq:bigint,gender:string>").alias("_change"),
         "id",
+        F.col("user_id").cast("long").alias("user_id"),
     )
     line = Window.partitionBy("user_key", "_salt").orderBy("arrival_ts", "_side", "id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -147,6 +149,7 @@ def enrich_user_as_of_arrival(headers: DataFrame, changes: DataFrame, salts: int
     known = salted_users.unionByName(hdr).withColumn("_known", F.max("_change").over(line))
     return known.where(F.col("_side") == 1).select(
         "id",
+        "user_id",
         F.col("_known.gender").alias("user_gender"),
         F.col("_known.change_seq").alias("user_change_seq"),
     )

@@ -75,8 +75,7 @@ def enrich_as_of_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each header with the user attributes known when it arrived."""
     chg = changes(spark, base_dir)
     hdr = orders.header_rows(chg).select("id", "user_id", "arrival_ts")
-    known = dims.enrich_user_as_of_arrival(hdr, chg)
-    return hdr.join(known, "id", "left").select("id", "user_id", "user_gender", "user_change_seq")
+    return dims.enrich_user_as_of_arrival(hdr, chg)
 
 
 def order_status_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
