@@ -151,7 +151,8 @@ def update_where(docs: DataFrame, field: str, equals, set_to) -> DataFrame:
 def delete_by_id(docs: DataFrame, writes: DataFrame) -> DataFrame:
     """Documents without any id named by a ``delete`` request."""
     ids = writes.where((F.col("op") == "delete") & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias(KEY))
-    return docs.join(ids, KEY, "left_anti").select(*COLUMNS)
+    # Distinct first: many deletes of one id shrink map-side instead of landing in one task.
+    return docs.join(ids.distinct(), KEY, "left_anti").select(*COLUMNS)
 
 
 def get_by_id(docs: DataFrame, doc_id: str) -> DataFrame:

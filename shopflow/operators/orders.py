@@ -151,16 +151,27 @@ def header_day_hour(changes: DataFrame) -> DataFrame:
 
 
 def full_outer(hdr: DataFrame, lns: DataFrame) -> DataFrame:
-    """Headers paired with their lines, keeping unmatched headers and lines, with match flags."""
+    """Headers paired with their lines, keeping unmatched headers and lines, with match flags.
+
+    Written as lines left-joined to headers plus headers with no line, not
+    as one full outer join: adaptive execution can split a hot order's
+    partition of a left join but not of a full outer join, and the
+    no-line check runs against the distinct order ids of the lines, which
+    the partial aggregate shrinks before the shuffle.
+    """
     h = hdr.select(F.col("id").alias("h_id"))
-    ln = lns.select(F.col("order_id").alias("l_order_id"), "detail_id")
-    joined = h.join(ln, F.col("h_id") == F.col("l_order_id"), "full_outer")
-    return joined.select(
-        F.coalesce("h_id", "l_order_id").alias("order_id"),
-        "detail_id",
-        F.col("h_id").isNotNull().alias("has_header"),
-        F.col("detail_id").isNotNull().alias("has_line"),
+    ln = lns.select("order_id", "detail_id")
+    with_lines = ln.join(h, F.col("order_id") == F.col("h_id"), "left").select(
+        "order_id", "detail_id", F.col("h_id").isNotNull().alias("has_header"), F.lit(True).alias("has_line")
+    )
+    line_orders = ln.select(F.col("order_id").alias("l_order_id")).distinct()
+    without_lines = h.join(line_orders, F.col("h_id") == F.col("l_order_id"), "left_anti").select(
+        F.col("h_id").alias("order_id"),
+        F.lit(None).cast("long").alias("detail_id"),
+        F.lit(True).alias("has_header"),
+        F.lit(False).alias("has_line"),
     )
+    return with_lines.unionByName(without_lines)
 
 
 def _bound(bound: _dt.timedelta | str) -> Column:
