@@ -148,3 +148,12 @@ def test_start_offsets(spark, sf0001):
     expected = raw.where("(topic_partition = 0 AND log_offset >= 10) OR (topic_partition = 3 AND log_offset >= 3000000050)")
     assert len(got) == expected.select("topic_partition", "log_offset").distinct().count()
     assert from_offsets(raw, {}).count() == 0
+
+
+def test_command_line_job_runs_once(spark, sf0001, scratch):
+    from shopflow import jobs
+
+    jobs.main(["split-logs", "--base", sf0001, "--out", f"{scratch}/out", "--checkpoint", f"{scratch}/ck", "--once"])
+    raw = read_table(spark, sf0001, "app_log")
+    counts = {r["output"]: r["record_count"] for r in app_log.split_counts(spark, sf0001).collect()}
+    assert log_split.read_output(spark, f"{scratch}/out", "page", raw.schema).count() == counts["page"]
