@@ -9,7 +9,10 @@
 Each reads its raw table under ``--base`` as a stream (``--kafka`` and
 ``--topic`` read a topic instead), runs a micro-batch every 5 seconds (``--once``
 processes what is there and stops) and resumes from ``--checkpoint``.
-Dimensions and routes are re-read from ``--base`` in every micro-batch.
+Routes are re-read from ``--base`` in every micro-batch. Dimensions are
+re-read in every micro-batch from ``--dims``, the output folder of the
+route-changes job (one row per record); without it they are rebuilt from the
+change table under ``--base``, which suits backfills and small tables only.
 """
 
 from __future__ import annotations
@@ -42,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--once", action="store_true", help="process what is available, then stop")
     parser.add_argument("--kafka", default=None, help="Kafka bootstrap servers to read from")
     parser.add_argument("--topic", default=None, help="Kafka topic to read")
+    parser.add_argument("--dims", default=None, help="output folder of the route-changes job, for dimensions")
     args = parser.parse_args(argv)
 
     spark = build_session(f"shopflow-{args.job}")
@@ -51,8 +55,10 @@ def main(argv: list[str] | None = None) -> None:
     as_of = args.as_of
 
     def dims_loader():
-        chg = parse_changes(read_table(spark, base, "db_changes"))
         day = as_of if as_of else spark.range(1).selectExpr("current_date() AS d").first()["d"].isoformat()
+        if args.dims:
+            return dims.from_snapshot(change_routing.read_dimension_table(spark, args.dims), day)
+        chg = parse_changes(read_table(spark, base, "db_changes"))
         return dims.user_dimension(chg, day), dims.province_dimension(chg)
 
     if args.job == "split-logs":

@@ -77,6 +77,36 @@ def province_dimension(changes: DataFrame) -> DataFrame:
     return latest.select("province_id", "province_name", "iso_code", "iso_3166_2", "area_code", "change_seq")
 
 
+def from_snapshot(snapshot: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """Users and provinces from a dimension table of (table, id, op, change_seq, data) rows.
+
+    That table already holds one row per record (the routing job keeps it),
+    so a streaming job can re-read it every micro-batch without going back
+    to the change history; only the small ``data`` texts are parsed.
+    """
+    rows = J.with_parsed(snapshot.where(F.col("table").isin("user_info", "base_province")), "data")
+    v = F.col("v")
+    users = rows.where(F.col("table") == "user_info")
+    birthday = parse_birthday(J.text(v, "$.birthday"))
+    user_rows = users.select(
+        F.col("id").alias("user_id"),
+        J.text(v, "$.gender").alias("gender"),
+        birthday.alias("birthday"),
+        age_years(birthday, _as_of(as_of)).alias("user_age"),
+        "op",
+        "change_seq",
+    )
+    province_rows = rows.where(F.col("table") == "base_province").select(
+        F.col("id").alias("province_id"),
+        J.text(v, "$.name").alias("province_name"),
+        J.text(v, "$.iso_code").alias("iso_code"),
+        J.text(v, "$.iso_3166_2").alias("iso_3166_2"),
+        J.text(v, "$.area_code").alias("area_code"),
+        "change_seq",
+    )
+    return user_rows, province_rows
+
+
 def enrich_user(facts: DataFrame, users: DataFrame, key: str = "user_id") -> DataFrame:
     """Adds ``user_gender`` and ``user_age`` of the user whose id equals ``key`` as text."""
     u = users.select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import cdc, dims, logs
 from shopflow.plans import app_log, changes, daily_actives
 from shopflow.plans import orders as order_plans
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import read_table, table_path
 from shopflow.streaming import change_routing, daily_actives as dau_stream, log_split, order_wide
 from tests.compare import diff, rows_of_spark
 from tests.plans import plan_text
@@ -157,3 +157,14 @@ def test_command_line_job_runs_once(spark, sf0001, scratch):
     raw = read_table(spark, sf0001, "app_log")
     counts = {r["output"]: r["record_count"] for r in app_log.split_counts(spark, sf0001).collect()}
     assert log_split.read_output(spark, f"{scratch}/out", "page", raw.schema).count() == counts["page"]
+
+
+def test_dimensions_from_the_routing_table(spark, sf0001, scratch):
+    raw = read_table(spark, sf0001, "db_changes")
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    routes = read_table(spark, sf0001, "table_routes")
+    run(change_routing.start_change_routing(spark, table_path(sf0001, "db_changes"), out, ck, lambda: routes, ONCE))
+    users, provinces = dims.from_snapshot(change_routing.read_dimension_table(spark, out), "2025-06-15")
+    chg = cdc.parse_changes(raw)
+    same(users, dims.user_dimension(chg, "2025-06-15"))
+    same(provinces, dims.province_dimension(chg))
