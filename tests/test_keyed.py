@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from shopflow.operators import keyed
+from tests.conftest import data_root
 
 SCHEMA = "id string, name string, doubanScore double, actorList array<struct<id:bigint,name:string>>"
 WRITES = "write_seq long, op string, doc_id string, doc string, issued_at timestamp"
@@ -43,6 +46,8 @@ def simulate(docs, requests):
             fields["doubanScore"] = float(fields["doubanScore"])
         if "actorList" in fields and fields["actorList"] is not None:
             fields["actorList"] = [(a["id"], a["name"]) for a in fields["actorList"]]
+        if op in ("index", "update", "delete") and doc_id is None:
+            continue
         if op == "index":
             state[doc_id] = {"name": None, "doubanScore": None, "actorList": None, **fields}
         elif op == "delete":
@@ -98,3 +103,44 @@ def test_upsert_update_delete_and_get(spark):
     renamed = {r["id"]: r["name"] for r in keyed.update_where(docs, "name", "night", "day").collect()}
     assert renamed == {"a": "red sea", "b": "day", "c": "sky"}
     assert keyed.field_values(None, "name") is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_real_requests_match_sequential_application(spark, scale):
+    from shopflow.plans import films as film_queries
+    from shopflow.sources.tables import read_table
+
+    sf001 = f"{data_root()}/{scale}"
+    docs = [(r["id"], r["name"], r["doubanScore"], None if r["actorList"] is None else [(a["id"], a["name"]) for a in r["actorList"]])
+            for r in read_table(spark, sf001, "films").collect()]
+    requests = [(r["write_seq"], r["op"], r["doc_id"], r["doc"]) for r in read_table(spark, sf001, "film_writes").collect()]
+
+    def numeric(v):
+        try:
+            return float(v)
+        except (TypeError, ValueError):
+            return None
+
+    def parse(doc):
+        try:
+            body = json.loads(doc) if doc else {}
+        except json.JSONDecodeError:
+            body = {}
+        return body if isinstance(body, dict) else {}
+
+    # Bring text scores to numbers the way the collection reads them, then apply in order.
+    cleaned = []
+    for seq, op, doc_id, doc in requests:
+        body = parse(doc)
+        if "doubanScore" in body:
+            body["doubanScore"] = numeric(body["doubanScore"])
+        cleaned.append((seq, op, doc_id, json.dumps(body) if doc is not None else None))
+    state, created = simulate(docs, cleaned)
+    rows = film_queries.apply_film_writes(spark, sf001).collect()
+    kept = {r["id"]: as_tuple(r["name"], r["doubanScore"], r["actorList"]) for r in rows if not r["created"]}
+    assert kept == {k: as_tuple(v["name"], v["doubanScore"], v["actorList"]) for k, v in state.items()}
+    assert sum(1 for r in rows if r["created"]) == len(created)
+    appended = film_queries.append_auto_id(spark, sf001).collect()
+    assert len(appended) == len(docs) + len(created)
+    assert len({r["id"] for r in appended}) == len(appended)
+    assert {r["id"]: (r["name"], r["doubanScore"]) for r in appended if r["write_seq"] is None} == {d[0]: (d[1], d[2]) for d in docs}
