@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import json
 
+import pytest
 import regex
 
 from shopflow.plans import app_log, films, item_search, orders
 from shopflow.sources.tables import read_table
+from tests.conftest import data_root
+
+SCALES = ["sf0.01", "odd"]
 
 TOKEN = regex.compile(r"\p{Han}|[\p{L}\p{N}--\p{Han}]+", regex.V1)
 WORD = regex.compile(r"[\p{L}\p{N}--\p{Han}]+", regex.V1)
@@ -38,7 +42,9 @@ def highlight(text, q):
     return "".join(out)
 
 
-def test_film_filtered_search_by_brute_force(spark, sf001):
+@pytest.mark.parametrize("scale", SCALES)
+def test_film_filtered_search_by_brute_force(spark, scale):
+    sf001 = f"{data_root()}/{scale}"
     rows = read_table(spark, sf001, "films").collect()
     for text, min_score, size in [("red sea", 5.0, 1), ("红 night", 3.0, 4), ("!!", 0.0, 2)]:
         q = tokens(text)
@@ -50,7 +56,9 @@ def test_film_filtered_search_by_brute_force(spark, sf001):
         assert got == expected, text
 
 
-def test_highlight_matches_by_brute_force(spark, sf001):
+@pytest.mark.parametrize("scale", SCALES)
+def test_highlight_matches_by_brute_force(spark, scale):
+    sf001 = f"{data_root()}/{scale}"
     for q in ["red", "手机 pro", "RED 8gb"]:
         qt = tokens(q)
         lines = orders.order_line_inserts(spark, sf001).select("detail_id", "sku_name").collect()
@@ -59,7 +67,9 @@ def test_highlight_matches_by_brute_force(spark, sf001):
         assert got == expected, q
 
 
-def test_keyed_messages_carry_the_page_rows(spark, sf001):
+@pytest.mark.parametrize("scale", SCALES)
+def test_keyed_messages_carry_the_page_rows(spark, scale):
+    sf001 = f"{data_root()}/{scale}"
     pages = {(r["topic_partition"], r["log_offset"]): r.asDict() for r in app_log.log_pages(spark, sf001).collect()}
     msgs = app_log.keyed_json_sink(spark, sf001).collect()
     assert len(msgs) == len(pages)
