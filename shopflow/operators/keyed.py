@@ -140,9 +140,16 @@ def update_by_id(docs: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
+def _value(v) -> Column:
+    return v if isinstance(v, Column) else F.lit(v)
+
+
 def update_where(docs: DataFrame, field: str, equals, set_to) -> DataFrame:
-    """``field`` set to ``set_to`` on every document whose ``field`` equals ``equals`` exactly."""
-    match = F.coalesce(F.col(field) == F.lit(equals), F.lit(False))
+    """``field`` set to ``set_to`` on every document whose ``field`` equals ``equals`` exactly.
+
+    ``equals`` may be a value or a column expression such as a scalar subquery.
+    """
+    match = F.coalesce(F.col(field) == _value(equals), F.lit(False))
     return docs.select(
         *[F.when(match, F.lit(set_to)).otherwise(F.col(c)).alias(c) if c == field else F.col(c) for c in COLUMNS]
     )
@@ -155,9 +162,9 @@ def delete_by_id(docs: DataFrame, writes: DataFrame) -> DataFrame:
     return docs.join(ids.distinct(), KEY, "left_anti").select(*COLUMNS)
 
 
-def get_by_id(docs: DataFrame, doc_id: str) -> DataFrame:
-    """The document with exactly this id; no row when absent."""
-    return docs.where(F.col(KEY) == F.lit(doc_id)).select(*COLUMNS)
+def get_by_id(docs: DataFrame, doc_id) -> DataFrame:
+    """The document with exactly this id (a value or a column expression); no row when absent."""
+    return docs.where(F.col(KEY) == _value(doc_id)).select(*COLUMNS)
 
 
 def field_values(docs: DataFrame | None, field: str) -> DataFrame | None:

@@ -114,9 +114,10 @@ def films_matching_any(films: DataFrame, query: str | None) -> DataFrame:
     return films.where(match_any(toks, qt)).select("id", "name", matched_count(toks, qt).cast("int").alias("matched"))
 
 
-def films_equal(films: DataFrame, value: str) -> DataFrame:
-    """Films whose name equals ``value`` exactly (case and spaces kept)."""
-    return films.where(F.col("name") == F.lit(value)).select("id", "name")
+def films_equal(films: DataFrame, value) -> DataFrame:
+    """Films whose name equals ``value`` exactly (case and spaces kept); a value or a column expression."""
+    target = value if isinstance(value, Column) else F.lit(value)
+    return films.where(F.col("name") == target).select("id", "name")
 
 
 def films_in_range(films: DataFrame, min_score: float, query: str | None = None) -> DataFrame:

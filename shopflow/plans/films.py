@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators import keyed, search
 from shopflow.plans import defaults
@@ -37,6 +38,11 @@ def update_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed.update_by_id(_films(spark, base_dir), _writes(spark, base_dir))
 
 
+def _first_name(films: DataFrame):
+    """The name of the film with the smallest id that has one, as a scalar subquery."""
+    return films.where("name IS NOT NULL").orderBy("id").select("name").limit(1).scalar()
+
+
 def update_where(spark: SparkSession, base_dir: str, old_name: str | None = None, new_name: str = "renamed") -> DataFrame:
     """Renames every film whose name equals ``old_name`` exactly.
 
@@ -44,10 +50,7 @@ def update_where(spark: SparkSession, base_dir: str, old_name: str | None = None
     so the query always exercises a real match.
     """
     films = _films(spark, base_dir)
-    if old_name is None:
-        first = films.where("name IS NOT NULL").orderBy("id").select("name").first()
-        old_name = first["name"] if first else ""
-    return keyed.update_where(films, "name", old_name, new_name)
+    return keyed.update_where(films, "name", _first_name(films) if old_name is None else old_name, new_name)
 
 
 def delete_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,10 +61,8 @@ def delete_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
 def get_by_id(spark: SparkSession, base_dir: str, doc_id: str | None = None) -> DataFrame:
     """One document by id; without ``doc_id``, the smallest id."""
     films = _films(spark, base_dir)
-    if doc_id is None:
-        first = films.orderBy("id").select("id").first()
-        doc_id = first["id"] if first else ""
-    return keyed.get_by_id(films, doc_id)
+    smallest = films.agg(F.min("id")).scalar()
+    return keyed.get_by_id(films, smallest if doc_id is None else doc_id)
 
 
 def field_scan(spark: SparkSession, base_dir: str, field: str = "doubanScore", table: str = "films") -> DataFrame:
@@ -87,10 +88,7 @@ def match_any_films(spark: SparkSession, base_dir: str, text: str = defaults.FIL
 def term_filter_films(spark: SparkSession, base_dir: str, value: str | None = None) -> DataFrame:
     """Films whose title equals a value exactly; without ``value``, the title of the smallest id."""
     films = _films(spark, base_dir)
-    if value is None:
-        first = films.where("name IS NOT NULL").orderBy("id").select("name").first()
-        value = first["name"] if first else ""
-    return search.films_equal(films, value)
+    return search.films_equal(films, _first_name(films) if value is None else value)
 
 
 def range_filter_films(
