@@ -121,3 +121,33 @@ def test_as_of_arrival_enrichment(spark):
     hdr = orders.header_rows(changes).select("id", "user_id", "arrival_ts")
     got = {r["id"]: (r["user_gender"], r["user_change_seq"]) for r in dims.enrich_user_as_of_arrival(hdr, changes, salts=3).collect()}
     assert got == {100: ("M", 1), 101: ("F", 3), 102: (None, None)}
+
+
+def test_as_of_arrival_with_a_hot_user_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows, headers, changes_seen = [], [], []
+    seq = 0
+    for _ in range(40):
+        seq += 1
+        user = rnd.choice([1, 1, 1, 2, 3])
+        at = T0 + dt.timedelta(minutes=rnd.randint(0, 600))
+        gender = rnd.choice(["F", "M", "U"])
+        rows.append(change(seq, "user_info", rnd.choice(["insert", "update"]), {"id": user, "gender": gender}, arrival=at))
+        changes_seen.append((str(user), seq, at, gender))
+    for oid in range(100, 400):
+        seq += 1
+        user = 1 if oid % 3 else rnd.choice([2, 3, 4])
+        at = T0 + dt.timedelta(minutes=rnd.randint(0, 600))
+        rows.append(header(seq, oid, "2025-06-01 10:00:00", user=user, arrival=at))
+        headers.append((oid, str(user), at))
+    changes = cdc.parse_changes(frame(spark, rows))
+    hdr = orders.header_rows(changes).select("id", "user_id", "arrival_ts")
+    got = {r["id"]: (r["user_gender"], r["user_change_seq"]) for r in dims.enrich_user_as_of_arrival(hdr, changes, salts=5).collect()}
+    expected = {}
+    for oid, user, at in headers:
+        known = [(s, g) for u, s, a, g in changes_seen if u == user and a <= at]
+        best = max(known) if known else (None, None)
+        expected[oid] = (best[1], best[0])
+    assert got == expected
