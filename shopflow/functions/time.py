@@ -84,4 +84,5 @@ def age_years(birthday: Column, as_of: Column) -> Column:
 
 
 def previous_day(d: Column) -> Column:
+    """The day before ``d``."""
     return F.date_sub(d, 1)

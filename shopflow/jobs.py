@@ -36,6 +36,7 @@ SOURCES = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the command line and runs one job until it stops."""
     parser = argparse.ArgumentParser(prog="shopflow.jobs", description="Run a shopflow streaming job.")
     parser.add_argument("job", choices=sorted(SOURCES))
     parser.add_argument("--base", required=True, help="folder of the raw tables (and dimension source)")

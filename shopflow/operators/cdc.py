@@ -138,10 +138,12 @@ def live_routing(routed: DataFrame) -> DataFrame:
 
 
 def fact_topic(table: Column, op: Column) -> Column:
+    """Destination stream of a fact change: 'DWD_' + upper-cased table + '_' + op."""
     return F.concat(F.lit("DWD_"), F.upper(table), F.lit("_"), op)
 
 
 def dim_key(table: Column) -> Column:
+    """Dimension destination of a table: 'DIM:' + upper-cased table."""
     return F.concat(F.lit("DIM:"), F.upper(table))
 
 

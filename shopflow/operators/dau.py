@@ -52,6 +52,7 @@ def first_entries(entries: DataFrame, payload: list[str] | None = None) -> DataF
 
 
 def daily_first_entry(first: DataFrame) -> DataFrame:
+    """The record key, time and hour of each (dt, mid) first entry."""
     return first.select("dt", "mid", "hr", "ts", "topic_partition", "log_offset")
 
 

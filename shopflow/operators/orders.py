@@ -114,6 +114,7 @@ def header_rows(changes: DataFrame, keep_unparsed_time: bool = False) -> DataFra
 
 
 def headers(changes: DataFrame) -> DataFrame:
+    """Typed order headers as first inserted, rows without a parsable create time left out."""
     return header_rows(changes).select(*HEADER_COLUMNS)
 
 

@@ -37,6 +37,7 @@ def query_token_list(spark: SparkSession, query: str | None) -> list[str]:
 
 
 def check_page(page_no: int, page_size: int) -> None:
+    """Raises ValueError unless page number and page size are integers of at least 1."""
     if not isinstance(page_no, int) or not isinstance(page_size, int) or page_no < 1 or page_size < 1:
         raise ValueError(f"page_no and page_size must be integers >= 1, got {page_no!r}, {page_size!r}")
 
@@ -82,6 +83,7 @@ def bm25_scores(day_rows: DataFrame, q_tokens: list[str], text_col: str) -> Data
 
 
 def rank_order(key: str) -> list[Column]:
+    """Relevance order: score rounded to 6 decimals descending, then ``key`` ascending."""
     return [F.desc(F.round("score", SCORE_DECIMALS)), F.asc(key)]
 
 
@@ -97,6 +99,7 @@ def page_of(df: DataFrame, order: list[Column], page_no: int, page_size: int, na
 
 
 def highlighted(df: DataFrame, query: str | None, text_col: str, out: str) -> DataFrame:
+    """Adds ``out``: ``text_col`` with the query's tokens wrapped in emphasis tags."""
     return df.withColumn(out, highlight(F.col(text_col), query_tokens(query)))
 
 
@@ -144,6 +147,7 @@ def films_filtered_search(films: DataFrame, query: str, min_score: float, size:
 
 
 def films_top_k(films: DataFrame, k: int) -> DataFrame:
+    """The ``k`` highest-scored films (nulls last, ties by id) with their position."""
     if k < 1:
         raise ValueError(f"k must be >= 1, got {k}")
     top = top_rows(films, score_order(), 1, k)
@@ -151,6 +155,7 @@ def films_top_k(films: DataFrame, k: int) -> DataFrame:
 
 
 def films_page(films: DataFrame, page_no: int = 1, page_size: int = 20) -> DataFrame:
+    """One page of films in score order, with absolute positions."""
     page = page_of(films, score_order(), page_no, page_size)
     return page.select(F.col("position").cast("long").alias("position"), "id", "doubanScore")
 

@@ -31,4 +31,5 @@ def expand(name: str) -> str:
 
 
 def names() -> list[str]:
+    """Names of all reference SQL files."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -11,4 +11,5 @@ DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 
 def trigger_of(trigger: dict | None) -> dict:
+    """Trigger options for ``writeStream.trigger``; a 5-second micro-batch by default."""
     return dict(trigger) if trigger else dict(DEFAULT_TRIGGER)
