@@ -124,8 +124,8 @@ def scan_licences(documents: DataFrame, max_negatives: int = MAX_NEGATIVES) -> D
     pairs = F.array(*[F.lit(g) for g in sorted(known)])
 
     lines = documents.where("text is not null").select("doc_id", F.split("text", "\n").alias("lines"))
-    drawn = lines.orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * max_negatives).select(
-        "doc_id", F.get("lines", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.size("lines")).cast("int")).alias("line"))
+    one = F.get("lines", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.size("lines")).cast("int"))
+    drawn = lines.select("doc_id", one.alias("line")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * max_negatives)
     plain = drawn.select("doc_id", F.slice(words_of(F.col("line")), 1, 200).alias("words")).where(~F.arrays_overlap(grams_of(F.col("words")), pairs))
     plain = materialize(plain.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(2))), "paragraphs")
 
@@ -138,8 +138,8 @@ def scan_licences(documents: DataFrame, max_negatives: int = MAX_NEGATIVES) -> D
     taught = positive.select(number.cast("double").alias("y"), F.lit(1.0).alias("weight"), grams_of(F.col("words")).alias("grams")).union(
         plain.where("half = 0").select(F.lit(0.0), F.lit(1.0), grams_of(F.col("words"))))
     hashing = HashingTF(inputCol="grams", outputCol="x", numFeatures=FEATURES, binary=True)
-    # The training rows are bounded, so one task holds them; more would only slow the many short steps.
-    rows = hashing.transform(materialize(taught.coalesce(1), "licence_training"))
+    # The written rows are bounded, so one task reads them; more would only slow the many short training steps.
+    rows = hashing.transform(materialize(taught, "licence_training").coalesce(1))
     model = LogisticRegression(featuresCol="x", labelCol="y", weightCol="weight", family="multinomial", regParam=RIDGE, maxIter=30, standardization=False).fit(rows)
 
     def classify(frame: DataFrame) -> DataFrame:

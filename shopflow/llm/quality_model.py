@@ -94,8 +94,8 @@ def fit_rules(sample: DataFrame) -> tuple[float, list[tuple[Rule, float]]]:
     there are no rules and the intercept alone gives the share of label 1
     (a half without labels).
     """
-    # The sample is bounded, so one task holds it; more would only slow the many short training steps.
-    stats = materialize(measure(sample, "label").coalesce(1), "quality")
+    # The written sample is bounded, so one task reads it; more would only slow the many short training steps.
+    stats = materialize(measure(sample, "label"), "quality").coalesce(1)
     rows, good = stats.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if good in (0, rows):
         return CERTAIN * (2 * good / rows - 1) if rows else 0.0, []

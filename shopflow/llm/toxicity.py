@@ -64,7 +64,7 @@ def find_voters(terms: Terms, toxic: np.ndarray) -> np.ndarray:
     return found[np.argsort(-bad[found], kind="stable")][:MAX_VOTERS]
 
 
-def label_model(votes: np.ndarray, share: float, rounds: int = 20) -> np.ndarray:
+def label_model(votes: np.ndarray, share: float, rounds: int = 8) -> np.ndarray:
     """Probability of toxicity per row of ``votes`` (0 or 1 per voter), given only the ``share`` of toxic texts.
 
     Expectation-maximisation over two hidden classes gives each voter's rate of
@@ -148,7 +148,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_training_rows: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums = np.array([weights[term_ids(t)].sum() for t in batch.column(1).to_pylist()], dtype=float) + base
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(sums, -500, 500))))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.exp(-np.logaddexp(0, -sums)))], ["doc_id", "score"])
 
     scored = documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, score double")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
