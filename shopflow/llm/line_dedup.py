@@ -143,9 +143,11 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_words:
     keys = found.select(*place, F.lit(0).alias("side"), F.explode("indexed").alias("key")).union(
         found.select(*place, F.lit(1), F.explode("probed"))
     )
+    # Lines are told apart by a hash here: totals of plain numbers take far less room than those of places.
+    line = F.xxhash64("doc_id", "at")
     shared = keys.groupBy("key").agg(
         F.min("side").alias("low"), F.max("side").alias("high"), F.count(F.lit(1)).alias("rows"),
-        F.min(F.struct("doc_id", "at")).alias("least"), F.max(F.struct("doc_id", "at")).alias("most"),
+        F.min(line).alias("least"), F.max(line).alias("most"),
     ).where("low = 0 and high = 1 and least <> most").select("key", "rows")
     meeting = materialize(keys.join(shared, "key"), "meeting_lines")
     return copies.union(_later_neighbours(documents, meeting, max_edits)).distinct()
