@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON text; null for empty, truncated or non-JSON text."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text; null for empty, truncated or non-JSON text.
+
+    Spark's parser stops at the end of the first value and ignores what
+    follows, so the text is read as the first of two list elements: anything
+    after it breaks the list or lengthens it.
+    """
+    listed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
+    alone = F.transform(listed, lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "int") == 0) & F.variant_get(v, "$[2]", "variant").isNull(), F.variant_get(v, "$[0]", "variant")))
+    return F.get(alone, F.lit(0))
 
 
 def with_parsed(df: DataFrame, text_col: str, name: str = "v") -> DataFrame:

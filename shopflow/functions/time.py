@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 US_PER_DAY = 86_400_000_000
+# Days from 1970-01-01 to the first and the last date that Spark can hold.
+DATE_DAYS = (-719_162, 2_932_896)
 
 # 'yyyy-MM-dd HH:mm:ss', the only date-time form the change stream uses.
 DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -24,8 +26,9 @@ def _floor_div(x: Column, d: int) -> Column:
 
 
 def epoch_ms_date(ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond instant (before 1970 too)."""
-    return F.date_from_unix_date(_floor_div(ms, MS_PER_DAY).cast("int"))
+    """UTC calendar date of an epoch-millisecond instant (before 1970 too); null outside the years 1 to 9999."""
+    day = _floor_div(ms, MS_PER_DAY)
+    return F.date_from_unix_date(F.when(day.between(*DATE_DAYS), day).cast("int"))
 
 
 def epoch_ms_hour(ms: Column) -> Column:

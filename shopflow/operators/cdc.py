@@ -22,6 +22,8 @@ from shopflow.operators.common import broadcast_if_small, drop_copies, latest_by
 
 CHANGE_KEY = ["change_seq"]
 ROUTE_LIMIT_ROWS = 100_000
+# Topic partitions that a change number made of offset and partition leaves room for.
+MAX_PARTITIONS = 100_000
 
 
 def op_code(change_type: Column) -> Column:
@@ -36,10 +38,17 @@ def op_code(change_type: Column) -> Column:
 def parse_changes(db_changes: DataFrame) -> DataFrame:
     """Parse each envelope once; copies are not removed here.
 
+    Rows straight from a broker carry no ``change_seq``; theirs is made of
+    offset and partition, which orders the changes of a row, since a row's
+    changes share a partition.
+
     Adds ``v`` (parsed VARIANT), ``parsed``, ``table``, ``type``, ``op``,
     ``commit_ts``, ``has_data`` (data is an object), ``data`` (that object as
     JSON text, every digit kept) and ``data_id`` (data.id as text).
     """
+    if "change_seq" not in db_changes.columns:
+        order = F.col("log_offset") * MAX_PARTITIONS + F.col("topic_partition")
+        db_changes = db_changes.withColumn("change_seq", order)
     df = J.with_parsed(db_changes.select("change_seq", "topic_partition", "log_offset", "arrival_ts", "line"), "line")
     v = F.col("v")
     parsed = (

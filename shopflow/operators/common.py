@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from shopflow.session import materialize
+
 # Bits of monotonically_increasing_id that hold the row number within a partition.
 _ROW_BITS = 33
+# Leading rows that one task may sort for a page.
+TOP_ROWS = 10_000
 
 
 def conform(df: DataFrame, target: StructType) -> DataFrame:
@@ -76,10 +80,11 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     The frame is range-partitioned and sorted by ``order``; each row takes its
     place within its partition from ``monotonically_increasing_id`` and adds
     the row count of all earlier partitions. Only one count per partition
-    reaches the small running-sum window. ``order`` must end with a unique
-    key so the numbering is deterministic.
+    reaches the small running-sum window. The sorted rows are written once, so
+    that counts and places come from the same partitions. ``order`` must end
+    with a unique key so the numbering is deterministic.
     """
-    ranked = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
+    ranked = materialize(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(F.col("_rid"), _ROW_BITS)
     counts = ranked.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -97,8 +102,11 @@ def top_rows(df: DataFrame, order: list[Column], first: int, count: int, name: s
 
     Only the leading ``first + count - 1`` rows are kept (a top-k per
     partition, then one merge), so the numbering window sees a bounded set.
+    Pages beyond ``TOP_ROWS`` are cut from a distributed numbering instead.
     """
     last = first + count - 1
+    if last > TOP_ROWS:
+        return number_rows(df, order, name).where(F.col(name).between(first, last))
     head = df.orderBy(*order).limit(last)
     w = Window.orderBy(*order)
     return head.withColumn(name, F.row_number().over(w)).where(F.col(name) >= first)

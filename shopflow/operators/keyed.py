@@ -45,8 +45,11 @@ def parse_requests(writes: DataFrame) -> DataFrame:
     cols = []
     for name, dtype in FIELDS:
         path = f"$.{name}"
-        cols.append(J.node(F.col("v"), path).isNotNull().alias(f"has_{name}"))
-        cols.append(F.try_variant_get(F.col("v"), path, dtype).alias(name))
+        value = F.try_variant_get(F.col("v"), path, dtype)
+        # A score counts as given only if it can be read as a number.
+        given = value if dtype == "double" else J.node(F.col("v"), path)
+        cols.append(given.isNotNull().alias(f"has_{name}"))
+        cols.append(value.alias(name))
     return df.select("write_seq", "op", "doc_id", *cols)
 
 

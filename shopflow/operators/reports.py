@@ -155,7 +155,8 @@ def loading_by_entry(starts: DataFrame) -> DataFrame:
 
 def late_arrivals(valid_records: DataFrame) -> DataFrame:
     """Per UTC arrival day: valid records and how late they arrived relative to their event time."""
-    lateness_us = F.unix_micros(F.col("arrival_ts")) - F.col("ts") * F.lit(1000)
+    # Decimals, since an event time far out overflows a long once it counts microseconds.
+    lateness_us = F.unix_micros(F.col("arrival_ts")).cast("decimal(20,0)") - F.col("ts").cast("decimal(20,0)") * F.lit(1000)
     return valid_records.select(
         timestamp_date(F.col("arrival_ts")).alias("arrival_date"),
         lateness_us.alias("late_us"),

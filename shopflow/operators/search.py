@@ -74,12 +74,12 @@ def bm25_scores(day_rows: DataFrame, q_tokens: list[str], text_col: str) -> Data
         idf = F.log(F.lit(1.0) + (stats["n"] - df_t + F.lit(0.5)) / (df_t + F.lit(0.5)))
         tf = term_frequency(F.col("_tokens"), F.lit(t)).cast("double")
         terms.append(idf * tf * F.lit(K1 + 1) / (tf + norm))
-    score = terms[0]
-    for term in terms[1:]:
+    score = F.lit(0.0)
+    for term in terms:
         score = score + term
     q = F.array(*[F.lit(t) for t in q_tokens]) if q_tokens else F.array().cast("array<string>")
     hits = toks.where(match_all(F.col("_tokens"), q))
-    return hits.withColumn("score", score if q_tokens else F.lit(0.0)).drop("_tokens")
+    return hits.withColumn("score", score).drop("_tokens")
 
 
 def rank_order(key: str) -> list[Column]:

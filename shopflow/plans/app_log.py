@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.functions import json as J
 from shopflow.functions.time import epoch_ms_date, epoch_ms_hour
 from shopflow.operators import logs, reports
+from shopflow.operators.common import drop_copies
 from shopflow.sources.tables import read_table
 
 
@@ -68,7 +69,7 @@ def split_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def epoch_day_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """UTC day and hour of each page row's event time."""
-    pages = log_pages(spark, base_dir)
+    pages = drop_copies(logs.pages(records(spark, base_dir), dedupe=False).select(*logs.RECORD_KEY, "ts"))
     return pages.select(
         "topic_partition", "log_offset", "ts", epoch_ms_date(F.col("ts")).alias("dt"), epoch_ms_hour(F.col("ts")).alias("hr")
     )
@@ -105,19 +106,28 @@ def errors_by_version(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def display_impressions_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day and displayed item: impressions and distinct viewing devices."""
-    return reports.impressions_by_item(log_displays(spark, base_dir))
+    return reports.impressions_by_item(drop_copies(
+        logs.displays(records(spark, base_dir), dedupe=False).select(
+            *logs.RECORD_KEY, "display_seq", "ts", "display_item_type", "display_item", "mid")
+    ))
 
 
 def action_counts_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day and action type: number of actions."""
-    return reports.actions_by_type(log_actions(spark, base_dir))
+    return reports.actions_by_type(drop_copies(
+        logs.actions(records(spark, base_dir), dedupe=False).select(*logs.RECORD_KEY, "action_seq", "ts", "action_ts", "action_id")
+    ))
 
 
 def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, page-to-page moves and the devices making them, for funnel dashboards."""
-    return reports.page_transitions(log_pages(spark, base_dir))
+    return reports.page_transitions(drop_copies(
+        logs.pages(records(spark, base_dir), dedupe=False).select(*logs.RECORD_KEY, "ts", "last_page_id", "page_id", "mid")
+    ))
 
 
 def start_loading_by_entry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per launch entry point: launches and loading times."""
-    return reports.loading_by_entry(log_starts(spark, base_dir))
+    return reports.loading_by_entry(drop_copies(
+        logs.starts(records(spark, base_dir), dedupe=False).select(*logs.RECORD_KEY, "entry", "loading_time_ms")
+    ))

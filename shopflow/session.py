@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +33,16 @@ def build_session(app_name: str = "shopflow", master: str | None = None, conf: d
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; without it, the warehouse folder,
-    which a cluster also keeps on shared storage.
+    Read from ``spark.checkpoint.dir``. Without it a local session gets a fresh
+    temporary folder, kept for later calls; a cluster raises ValueError, since
+    its machines would not see each other's folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
+        root = tempfile.mkdtemp(prefix="shopflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

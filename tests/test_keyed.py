@@ -134,6 +134,8 @@ def test_real_requests_match_sequential_application(spark, scale):
         body = parse(doc)
         if "doubanScore" in body:
             body["doubanScore"] = numeric(body["doubanScore"])
+            if body["doubanScore"] is None:
+                del body["doubanScore"]
         cleaned.append((seq, op, doc_id, json.dumps(body) if doc is not None else None))
     state, created = simulate(docs, cleaned)
     rows = film_queries.apply_film_writes(spark, sf001).collect()

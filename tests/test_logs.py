@@ -114,11 +114,11 @@ def test_conform_copies_matching_fields_and_defaults_the_rest(spark):
     from shopflow.operators.common import conform
 
     # A page row with only a few fields set, bound to a wider target shape.
-    src = spark.createDataFrame([("mid1001", "uid101", "prov101", 0, 123456)], "mid string, user_id string, province_id string, during_time int, ts long")
+    src = spark.createDataFrame([("tablet-7", 4200, "search", 1_750_000_000_000)], "mid string, during_time long, page_id string, ts long")
     target = StructType([StructField("mid", StringType()), StructField("during_time", LongType()), StructField("ts", LongType()),
-                         StructField("page_id", StringType()), StructField("user_age", LongType())])
+                         StructField("brand", StringType()), StructField("user_age", LongType())])
     row = conform(src, target).first()
-    assert tuple(row) == ("mid1001", 0, 123456, None, 0)
+    assert tuple(row) == ("tablet-7", 4200, 1_750_000_000_000, None, 0)
 
 
 def test_messages_route_rows_to_their_topic(spark, scratch):
