@@ -38,4 +38,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, held_ou
         known.groupBy("doc_id").agg(F.max(F.col(label)).cast("double").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     )
-    return documents.select("doc_id", "text").join(picked, "doc_id")
+    # At most ``max_rows`` pairs of an id and a label, so the texts need not move to meet them.
+    return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
