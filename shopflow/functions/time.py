@@ -27,8 +27,10 @@ def _floor_div(x: Column, d: int) -> Column:
 
 def epoch_ms_date(ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond instant (before 1970 too); null outside the years 1 to 9999."""
-    day = _floor_div(ms, MS_PER_DAY)
-    return F.date_from_unix_date(F.when(day.between(*DATE_DAYS), day).cast("int"))
+    first, last = DATE_DAYS
+    # Checked before the arithmetic, which would overflow on the farthest times.
+    held = F.when((ms >= first * MS_PER_DAY) & (ms < (last + 1) * MS_PER_DAY), ms)
+    return F.date_from_unix_date(_floor_div(held, MS_PER_DAY).cast("int"))
 
 
 def epoch_ms_hour(ms: Column) -> Column:
