@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -34,20 +34,22 @@ def index_keys(line: bytes, max_edits: int) -> list[int]:
     return [_key(len(line), i, line[a:a + n]) for i, (a, n) in enumerate(segments(len(line), max_edits))]
 
 
-def probe_keys(line: bytes, max_edits: int) -> list[int]:
-    """Keys under which lines up to ``max_edits`` shorter may be indexed.
+def line_keys(line: bytes, max_edits: int) -> list[int]:
+    """The keys that index a line, then those under which other lines up to ``max_edits`` shorter may be indexed.
+
+    The keys that index a line also find its neighbours of equal length, so each is kept once.
 
     For each length and segment only the start positions remain that some
     alignment within the distance allows, seen from the left and from the right.
     """
-    keys = set()
+    indexed, keys = index_keys(line, max_edits), set()
     for length in range(max(0, len(line) - max_edits), len(line) + 1):
         more = len(line) - length
         for i, (at, size) in enumerate(segments(length, max_edits)):
             low = max(0, at - i, at + more - (max_edits - i))
             high = min(len(line) - size, at + i, at + more + (max_edits - i))
             keys.update(_key(length, i, line[p:p + size]) for p in range(low, high + 1))
-    return list(keys)
+    return indexed + list(keys.difference(indexed))
 
 
 def _key(length: int, segment: int, part: bytes) -> int:
@@ -111,15 +113,14 @@ def long_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_words: int
                     line = line.strip()
                     if len(line.split(None, min_words)) >= min_words:
                         name = xxhash.xxh3_128_digest(line)
-                        rows.append((doc_id, at, name, index_keys(line, max_edits), probe_keys(line, max_edits)))
+                        rows.append((doc_id, at, name, line_keys(line, max_edits)))
             columns = [list(c) for c in zip(*rows)] or [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    keys = pa.list_(pa.int64())
-    schema = pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("name", pa.binary()), ("indexed", keys), ("probed", keys)])
+    schema = pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("name", pa.binary()), ("keys", pa.list_(pa.int64()))])
     texts = documents.where("doc_id is not null and text is not null")
     return texts.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, "doc_id long, at int, name binary, indexed array<long>, probed array<long>"
+        run, "doc_id long, at int, name binary, keys array<long>"
     )
 
 
@@ -132,23 +133,19 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_words:
     """
     lines = materialize(long_lines(documents, max_edits, min_words), "lines")
     found = lines.groupBy("name").agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("copies"),
-        F.any_value("indexed").alias("indexed"), F.any_value("probed").alias("probed"),
+        F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("keys").alias("keys"),
     )
     found = materialize(found, "distinct_lines")
     copies = lines.select("doc_id", "at", "name").join(found.where("copies > 1").select("name", "first"), "name")
     copies = copies.where(F.struct("doc_id", "at") != F.col("first")).select("doc_id", "at")
 
-    place = [F.col("first.doc_id").alias("doc_id"), F.col("first.at").alias("at")]
-    keys = found.select(*place, F.lit(0).alias("side"), F.explode("indexed").alias("key")).union(
-        found.select(*place, F.lit(1), F.explode("probed"))
-    )
+    keys = found.select(F.col("first.doc_id").alias("doc_id"), F.col("first.at").alias("at"), F.posexplode("keys").alias("nth", "key"))
+    keys = keys.select("doc_id", "at", "key", (F.col("nth") <= max_edits).alias("indexed"))
     # Lines are told apart by a hash here: totals of plain numbers take far less room than those of places.
     line = F.xxhash64("doc_id", "at")
     shared = keys.groupBy("key").agg(
-        F.min("side").alias("low"), F.max("side").alias("high"), F.count(F.lit(1)).alias("rows"),
-        F.min(line).alias("least"), F.max(line).alias("most"),
-    ).where("low = 0 and high = 1 and least <> most").select("key", "rows")
+        F.max("indexed").alias("found"), F.count(F.lit(1)).alias("rows"), F.min(line).alias("least"), F.max(line).alias("most"),
+    ).where("found and least <> most").select("key", "rows")
     meeting = materialize(keys.join(shared, "key"), "meeting_lines")
     return copies.union(_later_neighbours(documents, meeting, max_edits)).distinct()
 
@@ -165,7 +162,7 @@ def _later_neighbours(documents: DataFrame, meeting: DataFrame, max_edits: int)
         "other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
     )
     unit = F.xxhash64("key", F.least("tile", "other"), F.greatest("tile", "other"))
-    units = cut.select(unit.alias("unit"), "doc_id", "at", "side").join(texts, ["doc_id", "at"])
+    units = cut.select(unit.alias("unit"), "doc_id", "at", "indexed").join(texts, ["doc_id", "at"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -174,16 +171,14 @@ def _later_neighbours(documents: DataFrame, meeting: DataFrame, max_edits: int)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         later = []
         for _, group in groupby(rows(batches), itemgetter(0)):
-            seen: tuple[list, list] = ([], [])
-            dropped = None
-            for _, doc_id, at, side, line in group:
+            # Two lines meet under a key if it indexes at least one of them.
+            indexing, probing = [], []
+            for _, doc_id, at, indexed, line in group:
                 line = line.strip()
-                if (doc_id, at) != dropped and any(
-                    place != (doc_id, at) and within_edits(line, other, max_edits) for place, other in reversed(seen[1 - side])
-                ):
-                    dropped = (doc_id, at)
-                    later.append(dropped)
-                seen[side].append(((doc_id, at), line))
+                earlier = chain(reversed(indexing), reversed(probing)) if indexed else reversed(indexing)
+                if any(within_edits(line, other, max_edits) for other in earlier):
+                    later.append((doc_id, at))
+                (indexing if indexed else probing).append(line)
             if len(later) >= 10_000:
                 yield batch_of(later)
                 later = []
@@ -193,7 +188,7 @@ def _later_neighbours(documents: DataFrame, meeting: DataFrame, max_edits: int)
         ids, ats = zip(*places) if places else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(ats, pa.int32())], ["doc_id", "at"])
 
-    ordered = units.select("unit", "doc_id", "at", "side", "line").repartition("unit").sortWithinPartitions("unit", "doc_id", "at", "side")
+    ordered = units.select("unit", "doc_id", "at", "indexed", "line").repartition("unit").sortWithinPartitions("unit", "doc_id", "at")
     return ordered.mapInArrow(run, "doc_id long, at int")
 
 

@@ -123,7 +123,7 @@ def test_edit_distance_and_keys(a, b, limit):
     assert line_dedup.within_edits(a, b, limit) == near
     short, long = sorted((a, b), key=len)
     if near:
-        assert set(line_dedup.index_keys(short, limit)) & set(line_dedup.probe_keys(long, limit))
+        assert set(line_dedup.index_keys(short, limit)) & set(line_dedup.line_keys(long, limit))
 
 
 def test_repeated_lines_match_brute_force(spark, monkeypatch):
