@@ -74,12 +74,13 @@ def conversations(messages: DataFrame) -> DataFrame:
     null ids are left out and repeated rows count once.
     """
     linked = materialize(link_quotes(messages), "links")
-    steps = materialize(linked.select("message_id", F.coalesce("parent_id", "message_id").alias("up"), F.col("parent_id").isNotNull().cast("long").alias("depth")), "steps")
-    while True:
-        above = steps.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        further = steps.join(above, "up").select("message_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved"))
-        further = materialize(further, "steps")
-        moved = further.agg(F.max("moved")).first()[0]
-        steps = further.drop("moved")
-        if not moved:
-            return linked.join(steps, "message_id").select(F.col("up").alias("conversation_id"), "depth", "message_id", "parent_id", "role", "text")
+    start = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("up"), F.col("parent_id").isNotNull().cast("long").alias("depth"))
+    # Messages whose first ancestor is known are done; only the others are looked up again.
+    done, open_ = start.where("depth = 0"), start.where("depth > 0")
+    while not open_.isEmpty():
+        above = done.withColumn("ends", F.lit(True)).union(open_.withColumn("ends", F.lit(False)))
+        above = above.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), "ends")
+        further = materialize(open_.join(above, "up").select(
+            "message_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "ends"), "steps")
+        done, open_ = done.union(further.where("ends").drop("ends")), further.where("not ends").drop("ends")
+    return linked.join(done, "message_id").select(F.col("up").alias("conversation_id"), "depth", "message_id", "parent_id", "role", "text")
