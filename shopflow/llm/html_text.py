@@ -229,8 +229,11 @@ def extract_text(pages: DataFrame, max_training_pages: int = MAX_TRAINING_PAGES)
     is the main blocks in page order, joined by a space; pages without any,
     null and empty ones have an empty text. Repeated rows return repeated rows.
     """
-    drawn = pages.where("html is not null").select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(max_training_pages)
-    labeller = train_labeller([r.html for r in drawn.select("html").collect()])
+    order = [F.xxhash64("page_id"), F.col("page_id")]
+    # Ids are drawn first, so that only the drawn pages leave their tasks.
+    drawn = pages.where("html is not null and page_id is not null").select("page_id").distinct().orderBy(*order).limit(max_training_pages)
+    sample = pages.select("page_id", "html").join(F.broadcast(drawn), "page_id").groupBy("page_id").agg(F.max("html").alias("html"))
+    labeller = train_labeller([r.html for r in sample.orderBy(*order).collect()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
