@@ -127,6 +127,14 @@ def lines(changes: DataFrame) -> DataFrame:
     return typed.where(F.col("create_ts").isNotNull()).select(*LINE_COLUMNS)
 
 
+def payments(changes: DataFrame) -> DataFrame:
+    """Current payments with their order and amount: per id the latest change, unless that is a delete."""
+    rows = table_changes(changes, "payment_info").select(
+        F.col("data_id").alias("id"), "change_seq", "op", _long("$.data.order_id").alias("order_id"), _money("$.data.total_amount").alias("total_amount"))
+    latest = latest_by(rows, ["id"], "change_seq", ["op", "order_id", "total_amount"])
+    return latest.where("op <> 'D'").select("id", "order_id", "total_amount")
+
+
 def header_snapshot(changes: DataFrame) -> DataFrame:
     """Current state of every order: its change with the highest change_seq, deletes kept."""
     rows = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import cdc, dims
+from shopflow.operators import cdc, dims, insights
 from shopflow.plans import defaults
 from shopflow.sources.tables import read_table
 
@@ -69,3 +69,12 @@ def age_years(spark: SparkSession, base_dir: str, as_of: str = defaults.AS_OF) -
     """Completed years of age of every user with a known birthday."""
     users = user_dimension(spark, base_dir, as_of)
     return users.where(F.col("birthday").isNotNull()).select("user_id", "birthday", F.col("user_age").alias("age"))
+
+
+def late_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per arrival day and table of both databases: changes that arrived after a later change of the same row."""
+    shop, members = (
+        cdc.parse_changes(read_table(spark, base_dir, name)).select(F.lit(name).alias("source"), "table", "op", "has_data", "data_id", "change_seq", "arrival_ts")
+        for name in ("db_changes", "member_changes")
+    )
+    return insights.late_changes(shop.union(members))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import dau, dims, logs
+from shopflow.operators import dau, dims, insights, logs
+from shopflow.operators.common import drop_copies
 from shopflow.plans import defaults
 from shopflow.plans.app_log import log_pages, records
 from shopflow.plans.changes import changes
@@ -86,3 +87,14 @@ def actives_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
 def new_vs_returning_actives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active devices per day split by the new-device flag of the first entry."""
     return dau.by_group(_first(spark, base_dir, ["is_new"]), "is_new")
+
+
+def device_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each device's visits: times, length, entry page and exit page."""
+    pages = logs.pages(records(spark, base_dir), dedupe=False)
+    return insights.device_visits(drop_copies(pages.select(*logs.RECORD_KEY, "mid", "ts", "last_page_id", "page_id", "during_time")))
+
+
+def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices first seen on a day that are active again on each later day."""
+    return insights.device_retention(_entries_with_repeats(spark, base_dir))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import dims, orders, reports
+from shopflow.operators import dims, insights, logs, orders, reports
+from shopflow.operators.common import drop_copies
 from shopflow.plans import defaults
+from shopflow.plans.app_log import records
 from shopflow.plans.changes import changes
 
 
@@ -96,3 +98,18 @@ def hourly_item_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_item_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct buyers per SKU."""
     return reports.approx_buyers(order_wide_join(spark, base_dir))
+
+
+def reconcile_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order's total against its lines and its payments."""
+    chg = changes(spark, base_dir)
+    return insights.reconcile_orders(orders.headers(chg), orders.lines(chg), orders.payments(chg), orders.header_snapshot(chg))
+
+
+def item_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and product: impressions, page views, actions, order lines and units."""
+    rec, chg = records(spark, base_dir), changes(spark, base_dir)
+    pages = logs.pages(rec, dedupe=False).select(*logs.RECORD_KEY, "ts", "page_item_type", "page_item")
+    shown = logs.displays(rec, dedupe=False).select(*logs.RECORD_KEY, "display_seq", "ts", "display_item_type", "display_item")
+    acted = logs.actions(rec, dedupe=False).select(*logs.RECORD_KEY, "action_seq", "ts", "action_ts", "action_item_type", "action_item")
+    return insights.item_funnel(drop_copies(pages), drop_copies(shown), drop_copies(acted), orders.headers(chg), orders.lines(chg))

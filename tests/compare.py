@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["app_log", "db_changes", "table_routes", "films", "film_writes"]
+TABLES = ["app_log", "db_changes", "member_changes", "table_routes", "films", "film_writes"]
 
 
 def duck_connection(base_dir: str) -> duckdb.DuckDBPyConnection:
