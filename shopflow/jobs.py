@@ -32,6 +32,7 @@ SOURCES = {
     "daily-actives": "app_log",
     "daily-counts": "app_log",
     "order-wide": "db_changes",
+    "order-versions": "db_changes",
 }
 
 
@@ -72,6 +73,8 @@ def main(argv: list[str] | None = None) -> None:
         query = daily_actives.start_daily_active_table(spark, source, args.out, args.checkpoint, dims_loader, trigger)
     elif args.job == "daily-counts":
         query = daily_actives.start_daily_counts(spark, source, args.out, args.checkpoint, trigger)
+    elif args.job == "order-versions":
+        query = order_wide.start_insert_versions(spark, source, args.out, args.checkpoint, trigger)
     else:
         query = order_wide.start_order_wide(spark, source, args.out, args.checkpoint, dims_loader, trigger)
     query.awaitTermination()
