@@ -167,11 +167,11 @@ def fact_changes(routed: DataFrame, dedupe: bool = True) -> DataFrame:
     return drop_copies(rows) if dedupe else rows
 
 
-def dimension_rows(routed: DataFrame) -> DataFrame:
-    """Dimension changes as delivered (repeats kept), for consumers that take a latest row."""
+def dimension_rows(routed: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Dimension changes as delivered (repeats kept), for consumers that take a latest row; ``extra`` columns follow."""
     return routed.where(
         F.col("parsed") & F.col("op").isNotNull() & F.col("has_data") & F.col("as_dim") & F.col("data_id").isNotNull()
-    ).select("change_seq", "table", F.col("data_id").alias("id"), "op", "data")
+    ).select("change_seq", "table", F.col("data_id").alias("id"), "op", "data", *(extra or []))
 
 
 def dimension_changes(routed: DataFrame) -> DataFrame:

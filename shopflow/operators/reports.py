@@ -220,3 +220,23 @@ def replayed_lines(app_log: DataFrame) -> DataFrame:
         F.col("first.topic_partition").alias("first_partition"),
         F.col("first.log_offset").alias("first_offset"),
     )
+
+
+def daily_shop_report(actives: DataFrame, wide: DataFrame, day=None) -> DataFrame:
+    """Per day: active devices and users, order lines, orders, buyers, buyers who were active, and sales.
+
+    Takes the written daily active device table and wide order table. With
+    ``day``, only that day's partitions are read. Days in neither table give
+    no row.
+    """
+    actives, wide = actives.withColumnRenamed("dt", "day"), wide.withColumnRenamed("create_date", "day")
+    actives, wide = (t.where(F.col("day").isNotNull() if day is None else F.col("day") == _day(day)) for t in (actives, wide))
+    visits = actives.groupBy("day").agg(F.count(F.lit(1)).alias("devices"), F.count_distinct("user_id").alias("active_users"))
+    sales = wide.groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"), F.count_distinct("user_id").alias("buyers"),
+        F.sum("split_total_amount").alias("amount"))
+    buyers = wide.select("day", F.col("user_id").cast("string").alias("user_id")).distinct()
+    both = buyers.join(actives.select("day", "user_id").distinct(), ["day", "user_id"]).groupBy("day").agg(F.count(F.lit(1)).alias("active_buyers"))
+    counts = ["devices", "active_users", "lines", "orders", "buyers", "active_buyers"]
+    return visits.join(sales, "day", "full").join(both, "day", "left").select(
+        "day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], F.coalesce("amount", F.lit(0)).cast(AMOUNT_TYPE).alias("amount"))

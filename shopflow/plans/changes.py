@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import cdc, dims, insights
+from shopflow.operators import cdc, dims, history, insights
 from shopflow.plans import defaults
+from shopflow.session import materialize
 from shopflow.sources.tables import read_table
 
 
@@ -78,3 +79,21 @@ def late_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         for name in ("db_changes", "member_changes")
     )
     return insights.late_changes(shop.union(members))
+
+
+def dimension_history(spark: SparkSession, base_dir: str, written: DataFrame | None = None) -> DataFrame:
+    """Every version of each dimension row of both databases, with the time it was valid.
+
+    The versions are written with their row data. ``written``, an earlier
+    result of ``history.dimension_versions``, is merged in, so that the tables
+    need to hold new and late changes only.
+    """
+    shop = cdc.dimension_rows(routed(spark, base_dir), extra=["commit_ts"])
+    members = cdc.dimension_rows(
+        cdc.parse_changes(read_table(spark, base_dir, "member_changes")).withColumn("as_dim", F.lit(True)), extra=["commit_ts"])
+    found = shop.withColumn("source", F.lit("shop")).unionByName(members.withColumn("source", F.lit("members")))
+    found = found.withColumnRenamed("commit_ts", "valid_from").select(history.CHANGE_COLUMNS)
+    if written is not None:
+        found = found.unionByName(written.select(history.CHANGE_COLUMNS))
+    versions = materialize(history.dimension_versions(found), "dimension_history")
+    return versions.where("op <> 'D'").select("table", "id", "change_seq", "op", "valid_from", "valid_to", "is_current")
