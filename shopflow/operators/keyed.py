@@ -63,13 +63,16 @@ def _doc() -> list[Column]:
 
 
 def apply_writes(docs: DataFrame, writes: DataFrame, token: str | None = None) -> DataFrame:
-    """New collection state after all requests; ``created`` marks documents from create requests.
+    """New collection state after all requests; ``created`` marks documents that were given a new id.
+
+    These come from create requests and from puts that name no document.
 
     ``token`` makes generated ids unique per application (a fresh one is
     drawn when omitted), so applying the same creates again adds new
     documents, as it would against a live store.
     """
-    req = parse_requests(writes)
+    unnamed = (F.col("op") == "index") & F.col("doc_id").isNull()
+    req = parse_requests(writes).withColumn("op", F.when(unnamed, "create").otherwise(F.col("op")))
     touched = req.where(F.col("op").isin("index", "delete", "update") & F.col("doc_id").isNotNull())
     is_reset = F.col("op").isin("index", "delete")
     reset = F.max(

@@ -9,6 +9,8 @@ from shopflow.functions import json as J
 from shopflow.functions.time import epoch_ms_date, epoch_ms_hour
 from shopflow.operators import logs, reports
 from shopflow.operators.common import drop_copies
+from shopflow.session import new_work_dir
+from shopflow.sources import sinks
 from shopflow.sources.tables import read_table
 
 
@@ -58,8 +60,11 @@ def record_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keyed_json_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Page rows as keyed messages (topic, key, value) for the page-log stream."""
-    return logs.page_messages(log_pages(spark, base_dir))
+    """Writes page rows as keyed messages (topic, key, value) of the page-log stream and returns what was written."""
+    path = f"{new_work_dir(spark, 'page_messages')}/out"
+    messages = logs.page_messages(log_pages(spark, base_dir))
+    sinks.publish(messages, path)
+    return sinks.read_batches(spark, path, messages.schema).select(messages.columns)
 
 
 def split_counts(spark: SparkSession, base_dir: str) -> DataFrame:

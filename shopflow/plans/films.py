@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import keyed, search
 from shopflow.plans import defaults
+from shopflow.session import materialize
 from shopflow.sources.tables import read_table, read_table_if_exists
 
 
@@ -19,8 +20,9 @@ def _writes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_film_writes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The collection after all write requests, in request order."""
-    return keyed.apply_writes(_films(spark, base_dir), _writes(spark, base_dir))
+    """Writes the collection as it is after all write requests, in request order, and returns it."""
+    # Written once, the generated ids stay the same for every reader.
+    return materialize(keyed.apply_writes(_films(spark, base_dir), _writes(spark, base_dir)), "films")
 
 
 def upsert_films(spark: SparkSession, base_dir: str) -> DataFrame:

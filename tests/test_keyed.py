@@ -46,8 +46,10 @@ def simulate(docs, requests):
             fields["doubanScore"] = float(fields["doubanScore"])
         if "actorList" in fields and fields["actorList"] is not None:
             fields["actorList"] = [(a["id"], a["name"]) for a in fields["actorList"]]
-        if op in ("index", "update", "delete") and doc_id is None:
+        if op in ("update", "delete") and doc_id is None:
             continue
+        if op == "index" and doc_id is None:
+            op = "create"
         if op == "index":
             state[doc_id] = {"name": None, "doubanScore": None, "actorList": None, **fields}
         elif op == "delete":
@@ -143,6 +145,6 @@ def test_real_requests_match_sequential_application(spark, scale):
     assert kept == {k: as_tuple(v["name"], v["doubanScore"], v["actorList"]) for k, v in state.items()}
     assert sum(1 for r in rows if r["created"]) == len(created)
     appended = film_queries.append_auto_id(spark, sf001).collect()
-    assert len(appended) == len(docs) + len(created)
+    assert len(appended) == len(docs) + len({r[0] for r in requests if r[1] == "create"})
     assert len({r["id"] for r in appended}) == len(appended)
     assert {r["id"]: (r["name"], r["doubanScore"]) for r in appended if r["write_seq"] is None} == {d[0]: (d[1], d[2]) for d in docs}
