@@ -1,4 +1,9 @@
-"""Item search over the wide order table: matching, relevance, highlighting and sales splits."""
+"""Item search over the wide order table: matching, relevance, highlighting and sales splits.
+
+Queries about a day take the written wide order table as ``wide`` and then
+read that day's partition only. Without it they build the table from the raw
+changes.
+"""
 
 from __future__ import annotations
 
@@ -13,41 +18,52 @@ from shopflow.plans.orders import order_wide_join
 from shopflow.session import materialize
 
 
-def _matching(spark: SparkSession, base_dir: str, q: str, day: str) -> DataFrame:
-    return reports.item_lines(order_wide_join(spark, base_dir), q, day)
+def _matching(spark: SparkSession, base_dir: str, q: str, day: str, wide: DataFrame | None) -> DataFrame:
+    return reports.item_lines(order_wide_join(spark, base_dir) if wide is None else wide, q, day)
 
 
-def item_sales_by_age_band(spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY) -> DataFrame:
+def item_sales_by_age_band(
+    spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, wide: DataFrame | None = None
+) -> DataFrame:
     """An item's sales on a day in three buyer age bands."""
-    return reports.sales_by_age_band(_matching(spark, base_dir, q, day))
+    return reports.sales_by_age_band(_matching(spark, base_dir, q, day, wide))
 
 
-def item_sales_by_gender(spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY) -> DataFrame:
+def item_sales_by_gender(
+    spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, wide: DataFrame | None = None
+) -> DataFrame:
     """An item's sales on a day by buyer gender."""
-    return reports.sales_by_gender(_matching(spark, base_dir, q, day))
+    return reports.sales_by_gender(_matching(spark, base_dir, q, day, wide))
 
 
 def amount_by_field(
-    spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, field: str = "province_id"
+    spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, field: str = "province_id",
+    wide: DataFrame | None = None,
 ) -> DataFrame:
     """An item's sales on a day grouped by any column of the wide order table."""
-    return reports.amount_by_field(_matching(spark, base_dir, q, day), field)
+    return reports.amount_by_field(_matching(spark, base_dir, q, day, wide), field)
 
 
-def item_hit_total(spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY) -> DataFrame:
+def item_hit_total(
+    spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, wide: DataFrame | None = None
+) -> DataFrame:
     """Number of an item's matching lines on a day, regardless of paging."""
-    return _matching(spark, base_dir, q, day).agg(F.count(F.lit(1)).cast("long").alias("total"))
+    return _matching(spark, base_dir, q, day, wide).agg(F.count(F.lit(1)).cast("long").alias("total"))
 
 
-def _day_lines(spark: SparkSession, base_dir: str, day: str) -> DataFrame:
-    """All wide order lines of one day, computed once: scoring reads them several times."""
-    lines = order_wide_join(spark, base_dir).where(F.col("create_date") == F.lit(day).cast("date"))
-    return materialize(lines, "day_lines")
+def _day_lines(spark: SparkSession, base_dir: str, day: str, wide: DataFrame | None) -> DataFrame:
+    """All wide order lines of one day; built from raw changes, they are written once, as scoring reads them several times."""
+    on_day = F.col("create_date") == F.lit(day).cast("date")
+    if wide is not None:
+        return wide.where(on_day)
+    return materialize(order_wide_join(spark, base_dir).where(on_day), "day_lines")
 
 
-def bm25_rank(spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY) -> DataFrame:
+def bm25_rank(
+    spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, wide: DataFrame | None = None
+) -> DataFrame:
     """An item's matching lines on a day, scored and ranked by relevance."""
-    scored = search.bm25_scores(_day_lines(spark, base_dir, day), search.query_token_list(spark, q), "sku_name")
+    scored = search.bm25_scores(_day_lines(spark, base_dir, day, wide), search.query_token_list(spark, q), "sku_name")
     return search.ranked(materialize(scored.select("detail_id", "score"), "bm25_scores"), "detail_id")
 
 
@@ -58,10 +74,11 @@ def item_detail_page(
     day: str = defaults.DAY,
     page_no: int = defaults.PAGE_NO,
     page_size: int = defaults.PAGE_SIZE,
+    wide: DataFrame | None = None,
 ) -> DataFrame:
     """One page of an item's lines on a day, most relevant first, matched words highlighted."""
     search.check_page(page_no, page_size)
-    scored = search.bm25_scores(_day_lines(spark, base_dir, day), search.query_token_list(spark, q), "sku_name")
+    scored = search.bm25_scores(_day_lines(spark, base_dir, day, wide), search.query_token_list(spark, q), "sku_name")
     page = search.page_of(scored, search.rank_order("detail_id"), page_no, page_size)
     page = search.highlighted(page, q, "sku_name", "sku_name")
     return page.select(
