@@ -1,100 +1,92 @@
-"""Removing lines that repeat an earlier line, exactly or but for a few typed characters."""
+"""Removing lines that repeat an earlier line, exactly or but for a few words or one typed character."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate, chain, groupby
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from operator import itemgetter
+from zlib import crc32
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.session import materialize
 
-MAX_EDITS = 1
+# A line may differ from an earlier one in one of so many words, so the edits allowed grow with its length.
+WORDS_PER_EDIT = 12
 MIN_WORDS = 8
+# Neighbouring words that one search key covers.
+RUN_WORDS = 3
 # Lines of one comparison tile; longer groups are compared tile by tile in different tasks.
 TILE_LINES = 1000
 
 
-@lru_cache(maxsize=10_000)
-def segments(length: int, max_edits: int) -> list[tuple[int, int]]:
-    """Start and length of ``max_edits + 1`` segments that cover a line, the longer ones last."""
-    parts = max_edits + 1
-    short, longer = divmod(length, parts)
-    sizes = [short] * (parts - longer) + [short + 1] * longer
-    return list(zip(accumulate(sizes, initial=0), sizes))
-
-
-def index_keys(line: bytes, max_edits: int) -> list[int]:
-    """A key per segment of the line; a line within the distance keeps at least one segment unchanged."""
-    return [_key(len(line), i, line[a:a + n]) for i, (a, n) in enumerate(segments(len(line), max_edits))]
+def line_keys(words: list[bytes]) -> list[int]:
+    """Keys of which two lines that ``are_near`` share at least one.
 
+    A changed word touches ``RUN_WORDS`` runs of neighbouring words, and a
+    typed character one more if it joins or parts two words. Of all runs in one
+    fixed order, each line therefore needs only one more than the edits can
+    touch. Long runs come first, since they are the rarest.
+    """
+    runs = sorted(map(b" ".join, zip(*[words[k:] for k in range(RUN_WORDS)])))
+    runs.sort(key=len, reverse=True)
+    touched = max(RUN_WORDS + 1, RUN_WORDS * (len(words) // WORDS_PER_EDIT))
+    return [xxhash.xxh3_64_intdigest(r) - (1 << 63) for r in set(runs[:touched + 1])]
 
-def line_keys(line: bytes, max_edits: int) -> list[int]:
-    """The keys that index a line, then those under which other lines up to ``max_edits`` shorter may be indexed.
 
-    The keys that index a line also find its neighbours of equal length, so each is kept once.
+def sketch(words: list[bytes]) -> tuple[int, int]:
+    """64 bits, of which each word flips one, and in how many of them a near line may differ.
 
-    For each length and segment only the start positions remain that some
-    alignment within the distance allows, seen from the left and from the right.
+    A changed word flips two bits; a typed character changes two words at most.
     """
-    indexed, keys = index_keys(line, max_edits), set()
-    for length in range(max(0, len(line) - max_edits), len(line) + 1):
-        more = len(line) - length
-        for i, (at, size) in enumerate(segments(length, max_edits)):
-            low = max(0, at - i, at + more - (max_edits - i))
-            high = min(len(line) - size, at + i, at + more + (max_edits - i))
-            keys.update(_key(length, i, line[p:p + size]) for p in range(low, high + 1))
-    return indexed + list(keys.difference(indexed))
+    bits = 0
+    for number in map(crc32, words):
+        bits ^= 1 << (number & 63)
+    return bits - (1 << 63), max(4, 2 * (len(words) // WORDS_PER_EDIT))
 
 
-def _key(length: int, segment: int, part: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(part, (length << 8) + segment) - (1 << 63)
+def are_near(a: bytes, b: bytes) -> bool:
+    """Whether two lines differ in at most one of ``WORDS_PER_EDIT`` words, or in one character."""
+    x, y = a.split(), b.split()
+    return within_edits(x, y, min(len(x), len(y)) // WORDS_PER_EDIT) or (
+        abs(len(a) - len(b)) <= 4 and within_edits(a.decode(errors="replace"), b.decode(errors="replace"), 1))
 
 
-def within_edits(a: bytes, b: bytes, max_edits: int) -> bool:
-    """Whether two lines are at most ``max_edits`` single-byte edits apart.
+def within_edits(a: Sequence, b: Sequence, max_edits: int) -> bool:
+    """Whether two sequences are at most ``max_edits`` insertions, removals and replacements apart.
 
     The common ends are cut off; the rest goes through the bit-parallel
     recurrence of Hyyrö, "A Bit-Vector Algorithm for Computing Levenshtein and
-    Damerau Edit Distances" (2003), on a band of ``2 * max_edits + 1`` diagonals.
+    Damerau Edit Distances" (2003), with one whole column in an integer.
     """
     if abs(len(a) - len(b)) > max_edits:
         return False
     a, b = _cut_prefix(a, b)
-    a, b = (x[::-1] for x in _cut_prefix(a[::-1], b[::-1]))
-    # An equal tail changes no distance and keeps the band inside the table for very short rests.
-    a, b = a + bytes(max_edits), b + bytes(max_edits)
-    width = 2 * max_edits + 1
-    band, top = (1 << width) - 1, 1 << (width - 1)
-    spare = len(b) - len(a) + max_edits
-    # Bit d stands for row column + d - max_edits; ``score`` follows the lowest diagonal, then the last row.
-    up, down, score = band & ~((1 << max_edits) - 1), 0, max_edits
-    for column in range(1, len(b) + 1):
-        match = 0
-        for d in range(width):
-            row = column + d - max_edits
-            if 1 <= row <= len(a) and a[row - 1] == b[column - 1]:
-                match |= 1 << d
-        diagonal = ((((match & up) + up) ^ up) | match | down) & band
-        rise, fall = down | (band & ~(diagonal | up)), diagonal & up
-        if column + max_edits <= len(a):
-            score += not diagonal & top
-        else:
-            last = 1 << (len(a) - column + max_edits)
-            score += bool(rise & last) - bool(fall & last)
-        if score > max_edits + spare:
+    a, b = _cut_prefix(a[::-1], b[::-1])
+    if not a or not b or max_edits < 2:
+        # Rests without a common end are one edit apart only if neither is longer than that.
+        return max(len(a), len(b)) <= max_edits
+    places: dict = {}
+    for row, x in enumerate(a):
+        places[x] = places.get(x, 0) | 1 << row
+    full, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    up, down, score = full, 0, len(a)
+    for left, x in zip(range(len(b) - 1, -1, -1), b):
+        match = places.get(x, 0)
+        diagonal = (((match & up) + up) ^ up) | match | down
+        rise, fall = down | (full & ~(diagonal | up)), diagonal & up
+        score += bool(rise & last) - bool(fall & last)
+        if score > max_edits + left:
             return False
-        diagonal >>= 1
-        up, down = fall | (band & ~(diagonal | rise)), diagonal & rise
+        rise, fall = (rise << 1 | 1) & full, (fall << 1) & full
+        up, down = fall | (full & ~(diagonal | rise)), diagonal & rise
     return score <= max_edits
 
 
-def _cut_prefix(a: bytes, b: bytes) -> tuple[bytes, bytes]:
+def _cut_prefix(a: Sequence, b: Sequence) -> tuple[Sequence, Sequence]:
     low, high = 0, min(len(a), len(b))
     while low < high:
         middle = (low + high + 1) // 2
@@ -102,8 +94,8 @@ def _cut_prefix(a: bytes, b: bytes) -> tuple[bytes, bytes]:
     return a[low:], b[low:]
 
 
-def long_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per line of at least ``min_words`` words: its place, a 128-bit hash and its segment keys."""
+def long_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """One row per line of at least ``min_words`` words: its place, a 128-bit hash, its search keys and its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,58 +103,71 @@ def long_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_words: int
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for at, line in enumerate(text.split(b"\n")):
                     line = line.strip()
-                    if len(line.split(None, min_words)) >= min_words:
-                        name = xxhash.xxh3_128_digest(line)
-                        rows.append((doc_id, at, name, line_keys(line, max_edits)))
+                    words = line.split()
+                    if len(words) >= min_words:
+                        rows.append((doc_id, at, xxhash.xxh3_128_digest(line), line_keys(words), *sketch(words)))
             columns = [list(c) for c in zip(*rows)] or [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    schema = pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("name", pa.binary()), ("keys", pa.list_(pa.int64()))])
+    schema = pa.schema([
+        ("doc_id", pa.int64()), ("at", pa.int32()), ("name", pa.binary()), ("keys", pa.list_(pa.int64())), ("bits", pa.int64()), ("apart", pa.int32())])
     texts = documents.where("doc_id is not null and text is not null")
     return texts.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, "doc_id long, at int, name binary, keys array<long>"
+        run, "doc_id long, at int, name binary, keys array<long>, bits long, apart int"
     )
 
 
-def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, at`` of every long line that an earlier line equals or is within ``max_edits`` edits of.
+def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id, at`` of every long line that an earlier line equals or is near to.
 
     Lines are ordered by document id and place. Equal lines are one entry of
     the search, so a line that many documents share costs no more than
-    another; only lines that share a segment are read again and compared.
+    another; only lines that share a key and have like sketches are read again and compared.
     """
-    lines = materialize(long_lines(documents, max_edits, min_words), "lines")
+    lines = materialize(long_lines(documents, min_words), "lines")
     found = lines.groupBy("name").agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("keys").alias("keys"),
+        F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value(F.struct("keys", "bits", "apart")).alias("search"),
     )
     found = materialize(found, "distinct_lines")
     copies = lines.select("doc_id", "at", "name").join(found.where("copies > 1").select("name", "first"), "name")
     copies = copies.where(F.struct("doc_id", "at") != F.col("first")).select("doc_id", "at")
 
-    keys = found.select(F.col("first.doc_id").alias("doc_id"), F.col("first.at").alias("at"), F.posexplode("keys").alias("nth", "key"))
-    keys = keys.select("doc_id", "at", "key", (F.col("nth") <= max_edits).alias("indexed"))
-    # Lines are told apart by a hash here: totals of plain numbers take far less room than those of places.
-    line = F.xxhash64("doc_id", "at")
-    shared = keys.groupBy("key").agg(
-        F.max("indexed").alias("found"), F.count(F.lit(1)).alias("rows"), F.min(line).alias("least"), F.max(line).alias("most"),
-    ).where("found and least <> most").select("key", "rows")
-    meeting = materialize(keys.join(shared, "key"), "meeting_lines")
-    return copies.union(_later_neighbours(documents, meeting, max_edits)).distinct()
+    place = [F.col("first.doc_id").alias("doc_id"), F.col("first.at").alias("at")]
+    keys = found.select(*place, F.explode("search.keys").alias("key"))
+    # Totals of keys alone take far less room than those of places.
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    meeting = keys.join(shared, "key").join(found.select(*place, "search.bits", "search.apart"), ["doc_id", "at"])
+    return copies.union(_later_neighbours(documents, materialize(_alike(meeting), "meeting_lines"))).distinct()
 
 
-def _later_neighbours(documents: DataFrame, meeting: DataFrame, max_edits: int) -> DataFrame:
-    """Lines of ``meeting`` with an earlier line under the same key within the distance."""
-    wanted = meeting.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("at").alias("places"))
-    read = documents.select("doc_id", "text").join(wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("id"))
-    split = read.select("doc_id", F.split("text", "\n").alias("lines"), "places")
-    texts = split.select("doc_id", F.inline(F.transform(
-        "places", lambda at: F.struct(at.alias("at"), F.get(F.col("lines"), at).cast("binary").alias("line")))))
+def _alike(meeting: DataFrame) -> DataFrame:
+    """``unit, doc_id, at`` of lines that have a like sketch under the same key; a unit is a set of lines to compare."""
     tiles = F.ceil(F.col("rows") / TILE_LINES)
     cut = meeting.withColumn("tile", F.pmod(F.xxhash64("doc_id", "at"), tiles)).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
     )
     unit = F.xxhash64("key", F.least("tile", "other"), F.greatest("tile", "other"))
-    units = cut.select(unit.alias("unit"), "doc_id", "at", "indexed").join(texts, ["doc_id", "at"])
+    units = cut.groupBy(unit.alias("unit")).agg(F.collect_list(F.struct("doc_id", "at", "bits", "apart")).alias("lines"))
+
+    def like(a: Column, b: Column) -> Column:
+        return F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= F.least(a["apart"], b["apart"])
+
+    # Every line is like itself.
+    alike = F.filter("lines", lambda a: F.size(F.filter("lines", lambda b: like(a, b))) > 1)
+    # Near lines share most of their keys; named by its lines, each such set is compared once.
+    sets = units.select(F.array_sort(F.transform(alike, lambda a: F.struct(a["doc_id"].alias("doc_id"), a["at"].alias("at")))).alias("lines"))
+    sets = sets.where(F.size("lines") > 1).select(F.xxhash64("lines").alias("unit"), "lines")
+    return sets.select("unit", F.inline("lines")).distinct()
+
+
+def _later_neighbours(documents: DataFrame, meeting: DataFrame) -> DataFrame:
+    """Lines of ``meeting`` with a near earlier line in the same unit."""
+    wanted = meeting.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("at").alias("places"))
+    read = documents.select("doc_id", "text").join(wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("id"))
+    split = read.select("doc_id", F.split("text", "\n").alias("lines"), "places")
+    texts = split.select("doc_id", F.inline(F.transform(
+        "places", lambda at: F.struct(at.alias("at"), F.get(F.col("lines"), at).cast("binary").alias("line")))))
+    units = meeting.join(texts, ["doc_id", "at"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -171,14 +176,13 @@ def _later_neighbours(documents: DataFrame, meeting: DataFrame, max_edits: int)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         later = []
         for _, group in groupby(rows(batches), itemgetter(0)):
-            # Two lines meet under a key if it indexes at least one of them.
-            indexing, probing = [], []
-            for _, doc_id, at, indexed, line in group:
-                line = line.strip()
-                earlier = chain(reversed(indexing), reversed(probing)) if indexed else reversed(indexing)
-                if any(within_edits(line, other, max_edits) for other in earlier):
-                    later.append((doc_id, at))
-                (indexing if indexed else probing).append(line)
+            earlier = []
+            for _, doc_id, at, line in group:
+                place, line = (doc_id, at), line.strip()
+                # Rows that repeat a doc_id hold several lines of one place.
+                if any(other != place and are_near(line, text) for other, text in reversed(earlier)):
+                    later.append(place)
+                earlier.append((place, line))
             if len(later) >= 10_000:
                 yield batch_of(later)
                 later = []
@@ -188,11 +192,11 @@ def _later_neighbours(documents: DataFrame, meeting: DataFrame, max_edits: int)
         ids, ats = zip(*places) if places else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(ats, pa.int32())], ["doc_id", "at"])
 
-    ordered = units.select("unit", "doc_id", "at", "indexed", "line").repartition("unit").sortWithinPartitions("unit", "doc_id", "at")
+    ordered = units.select("unit", "doc_id", "at", "line").repartition("unit").sortWithinPartitions("unit", "doc_id", "at")
     return ordered.mapInArrow(run, "doc_id long, at int")
 
 
-def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents without their repeated lines, and ``n_dropped``, how many each lost.
 
     Every document stays, with empty text if all of its lines were repeats;
@@ -200,7 +204,7 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_wo
     below ``min_words`` words stay, as do texts that are null or have no id.
     Rows that repeat a doc_id lose the same lines.
     """
-    dropped = repeated_lines(documents, max_edits, min_words).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("_places"))
+    dropped = repeated_lines(documents, min_words).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("_places"))
     joined = documents.join(dropped.hint("shuffle_hash"), documents["doc_id"] == F.col("_id"), "left")
     kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains(F.col("_places"), at))
     out = joined.withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))

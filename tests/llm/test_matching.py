@@ -108,7 +108,7 @@ def test_benchmark_windows_match_brute_force(spark):
     assert decontamination.find_windows(empty(spark), bench).count() == 0
 
 
-def distance(a: bytes, b: bytes) -> int:
+def distance(a, b) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         last, row[0] = row[0], i
@@ -118,28 +118,51 @@ def distance(a: bytes, b: bytes) -> int:
 
 
 @given(st.binary(max_size=12).map(lambda b: bytes(97 + x % 3 for x in b)), st.binary(max_size=12).map(lambda b: bytes(97 + x % 3 for x in b)), st.integers(0, 4))
-def test_edit_distance_and_keys(a, b, limit):
-    near = distance(a, b) <= limit
-    assert line_dedup.within_edits(a, b, limit) == near
-    short, long = sorted((a, b), key=len)
-    if near:
-        assert set(line_dedup.index_keys(short, limit)) & set(line_dedup.line_keys(long, limit))
+def test_edit_distance(a, b, limit):
+    assert line_dedup.within_edits(a, b, limit) == (distance(a, b) <= limit)
+
+
+def near(a: str, b: str) -> bool:
+    x, y = a.split(), b.split()
+    return distance(x, y) <= min(len(x), len(y)) // 12 or distance(a, b) <= 1
+
+
+@given(st.lists(st.sampled_from(["a", "bc", "é", "the"]), min_size=8, max_size=60), st.randoms(use_true_random=False))
+def test_near_lines_share_a_key(words, rng):
+    line, other = " ".join(words), list(words)
+    for _ in range(rng.randrange(len(words) // 12 + 1)):
+        at = rng.randrange(len(other))
+        other[at:at + rng.randrange(2)] = rng.choice([[], ["new"], ["a"]])
+    at = rng.randrange(len(line))
+    for changed in (" ".join(other), line[:at] + rng.choice(["", " ", "x"]) + line[at + rng.randrange(2):]):
+        changed = changed.strip()
+        assert line_dedup.are_near(line.encode(), changed.encode()) == near(line, changed)
+        if near(line, changed) and len(changed.split()) >= line_dedup.MIN_WORDS:
+            assert set(line_dedup.line_keys(line.encode().split())) & set(line_dedup.line_keys(changed.encode().split()))
+
+
+def test_longer_lines_may_differ_in_more(spark):
+    line = "Le café du coin ouvre à sept heures et ferme tard le soir quand les derniers clients sont enfin partis chez eux"
+    texts = [line, line.replace("derniers", "nombreux"), line.replace("é", "e"), line.replace("sept", "huit").replace("soir", "matin").replace("chez", "vers")]
+    out = line_dedup.drop_repeated_lines(documents(spark, texts, odd=False)).orderBy("doc_id")
+    assert [r.n_dropped for r in out.collect()] == [0, 1, 1, 0]
 
 
 def test_repeated_lines_match_brute_force(spark, monkeypatch):
     rng = random.Random(4)
     lines = [prose(rng, 12) for _ in range(15)]
-    pool = lines + [x[:k] + "#" + x[k + 1:] for x in lines[:8] for k in rng.sample(range(len(x)), 4)] + [x[1:] for x in lines[:5]] + ["short line"]
+    pool = lines + [prose(rng, 30) for _ in range(4)]
+    pool += [x.replace(x.split()[k], "other", 1) for x in pool[-4:] for k in (3, 20)] + [x[:k] + "#" + x[k + 1:] for x in lines[:8] for k in rng.sample(range(len(x)), 4)] + [x[1:] for x in lines[:5]] + ["short line"]
     texts = ["\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 5))) for _ in range(40)]
     earlier, expected = [], {}
     for i, text in enumerate(texts):
         kept = []
         for line in text.split("\n"):
             long = len(line.split()) >= line_dedup.MIN_WORDS
-            if not (long and any(distance(line.encode(), e) <= 1 for e in earlier)):
+            if not (long and any(near(line, e) for e in earlier)):
                 kept.append(line)
             if long:
-                earlier.append(line.encode())
+                earlier.append(line)
         expected[i] = "\n".join(kept)
     for tile in (1000, 3):
         monkeypatch.setattr(line_dedup, "TILE_LINES", tile)
