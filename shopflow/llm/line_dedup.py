@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -17,12 +18,26 @@ from shopflow.session import materialize
 # A line may differ from an earlier one in one of so many words, so the edits allowed grow with its length.
 WORDS_PER_EDIT = 12
 MIN_WORDS = 8
+# Characters that count as much as ``MIN_WORDS`` words in scripts that set no spaces between words.
+MIN_CHARACTERS = 20
+# How a character of these scripts starts in UTF-8: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = re.compile(rb"\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|[\xe3-\xe9]|\xf0[\xa0-\xb3]")
 # Neighbouring words that one search key covers.
 RUN_WORDS = 3
 # Lines of one comparison tile; longer groups are compared tile by tile in different tasks.
 TILE_LINES = 1000
 
 
+def words_of(line: bytes) -> list[bytes]:
+    """The words of a line; each character of a script without spaces starts one."""
+    return (line if line.isascii() else UNSPACED.sub(rb" \g<0>", line)).split()
+
+
+def is_long(line: bytes, min_words: int = MIN_WORDS) -> bool:
+    """Whether a line is too long to repeat another by chance."""
+    return len(line.split(None, min_words)) >= min_words or (not line.isascii() and len(UNSPACED.findall(line)) >= MIN_CHARACTERS)
+
+
 def line_keys(words: list[bytes]) -> list[int]:
     """Keys of which two lines that ``are_near`` share at least one.
 
@@ -50,7 +65,7 @@ def sketch(words: list[bytes]) -> tuple[int, int]:
 
 def are_near(a: bytes, b: bytes) -> bool:
     """Whether two lines differ in at most one of ``WORDS_PER_EDIT`` words, or in one character."""
-    x, y = a.split(), b.split()
+    x, y = words_of(a), words_of(b)
     return within_edits(x, y, min(len(x), len(y)) // WORDS_PER_EDIT) or (
         abs(len(a) - len(b)) <= 4 and within_edits(a.decode(errors="replace"), b.decode(errors="replace"), 1))
 
@@ -95,7 +110,7 @@ def _cut_prefix(a: Sequence, b: Sequence) -> tuple[Sequence, Sequence]:
 
 
 def long_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per line of at least ``min_words`` words: its place, a 128-bit hash, its search keys and its sketch."""
+    """One row per long line: its place, a 128-bit hash, its search keys and its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,8 +118,8 @@ def long_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for at, line in enumerate(text.split(b"\n")):
                     line = line.strip()
-                    words = line.split()
-                    if len(words) >= min_words:
+                    if is_long(line, min_words):
+                        words = words_of(line)
                         rows.append((doc_id, at, xxhash.xxh3_128_digest(line), line_keys(words), *sketch(words)))
             columns = [list(c) for c in zip(*rows)] or [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -201,7 +216,8 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
     Every document stays, with empty text if all of its lines were repeats;
     ``n_chars``, where there is such a column, follows the new text. Lines
-    below ``min_words`` words stay, as do texts that are null or have no id.
+    below ``min_words`` words stay, unless they have ``MIN_CHARACTERS`` in a
+    script without spaces; so do texts that are null or have no id.
     Rows that repeat a doc_id lose the same lines.
     """
     dropped = repeated_lines(documents, min_words).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("_places"))

@@ -148,6 +148,13 @@ def test_longer_lines_may_differ_in_more(spark):
     assert [r.n_dropped for r in out.collect()] == [0, 1, 1, 0]
 
 
+def test_lines_without_spaces_take_part(spark):
+    line = "春天来了花园里的树木都长出了新的叶子孩子们在草地上奔跑"
+    texts = [line, line, line.replace("花园", "公园"), "春天来了", "春天来了", "ฤดูใบไม้ผลิมาถึงแล้วต้นไม้ในสวน", "ฤดูใบไม้ผลิมาถึงแล้วต้นไม้ในสวน"]
+    out = line_dedup.drop_repeated_lines(documents(spark, texts, odd=False)).orderBy("doc_id")
+    assert [r.n_dropped for r in out.collect()] == [0, 1, 1, 0, 0, 0, 1]
+
+
 def test_repeated_lines_match_brute_force(spark, monkeypatch):
     rng = random.Random(4)
     lines = [prose(rng, 12) for _ in range(15)]
