@@ -74,13 +74,28 @@ def grams_of(words: Column) -> Column:
 
 
 def paragraphs(documents: DataFrame) -> DataFrame:
-    """``doc_id, at, line, words`` of every line that could match a template, which takes one of its anchor words."""
+    """``row, doc_id, at, span, line, words`` of lines and whole paragraphs that could match a template.
+
+    That takes one of its anchor words. A paragraph is a run of ``span``
+    neighbouring lines that are not blank; ``at`` is its first.
+    """
     def anchored(text: str) -> Column:
         return reduce(Column.__or__, [F.contains(F.lower(text), F.lit(a)) for a in anchors()])
 
-    lines = documents.where(anchored("text")).select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(anchored("line"))
+    def blank(at: Column) -> Column:
+        return F.coalesce(F.get("lines", at), F.lit("")).rlike(r"^\s*$")
+
+    split = documents.where(anchored("text")).select(F.monotonically_increasing_id().alias("row"), "doc_id", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+    places = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda at: ~blank(at))
+    bounds = split.select("*", F.explode(F.array(places)).alias("places")).select(
+        "row", "doc_id", "lines", F.filter("places", lambda at: blank(at - 1)).alias("first"), F.filter("places", lambda at: blank(at + 1)).alias("last"))
+    whole = F.filter(F.zip_with("first", "last", lambda a, b: F.struct(a.alias("at"), (b - a + 1).alias("span"))), lambda p: p["span"] > 1)
+    single = F.transform("lines", lambda line, at: F.struct(at.alias("at"), F.lit(1).alias("span"), line.alias("line")))
+    joined = F.transform(whole, lambda p: F.struct(
+        p["at"].alias("at"), p["span"].alias("span"), F.array_join(F.slice("lines", p["at"] + 1, p["span"]), "\n").alias("line")))
+    lines = bounds.select("row", "doc_id", F.inline(F.concat(single, joined))).where(anchored("line"))
     # The generator keeps the word list from being worked out again by each use.
-    return lines.select("doc_id", "at", "line", F.explode(F.array(words_of(F.col("line")))).alias("words")).where(F.size("words") > 0)
+    return lines.select("row", "doc_id", "at", "span", "line", F.explode(F.array(words_of(F.col("line")))).alias("words")).where(F.size("words") > 0)
 
 
 def anchors() -> list[str]:
@@ -115,13 +130,16 @@ def scan_licences(documents: DataFrame, max_negatives: int = MAX_NEGATIVES) -> D
     paragraphs without any template word pair of three or more letters each.
     The threshold is set so that at most ``FALSE_SHARE`` of another such sample
     would pass. A prediction counts when the paragraph also holds most word
-    pairs of one of the family's templates. Null and empty texts have no
+    pairs of one of the family's templates. Statements that run over several
+    lines are found in the whole paragraph, of which the classifier sees the
+    template words only; ``at`` is then its first line and ``line`` all of it.
+    Null and empty texts have no
     paragraphs; repeated rows return repeated rows.
     """
     spark = documents.sparkSession
     templates = _templates(spark)
-    known = templates.select(F.explode(grams_of(F.col("words"))).alias("g")).where("g like '% %'").agg(F.collect_set("g")).first()[0]
-    pairs = F.array(*[F.lit(g) for g in sorted(known)])
+    known = sorted(templates.select(F.explode(grams_of(F.col("words"))).alias("g")).agg(F.collect_set("g")).first()[0])
+    pairs = F.array(*[F.lit(g) for g in known if " " in g])
 
     lines = documents.where("text is not null").select("doc_id", F.split("text", "\n").alias("lines"))
     one = F.get("lines", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.size("lines")).cast("int"))
@@ -150,11 +168,17 @@ def scan_licences(documents: DataFrame, max_negatives: int = MAX_NEGATIVES) -> D
     others = classify(plain.where("half = 1").select(grams_of(F.col("words")).alias("grams")))
     threshold = others.agg(F.percentile("probability", F.lit(1 - FALSE_SHARE))).first()[0] or 0.0
 
-    found = paragraphs(documents).select("doc_id", "at", "line", F.explode(F.array(grams_of(F.col("words")))).alias("grams"))
+    grams = grams_of(F.col("words"))
+    seen = F.when(F.col("span") == 1, grams).otherwise(F.array_intersect(grams, F.array(*[F.lit(g) for g in known])))
+    found = paragraphs(documents).select("row", "doc_id", "at", "span", "line", F.explode(F.array(seen)).alias("grams"))
     named = classify(found).where(F.col("probability") > threshold).withColumn(
         "family", F.get(F.array(*[F.lit(f) for f in families[1:]]), F.array_position("chances", F.col("probability")).cast("int") - 1))
     pairs_of = templates.select("family", F.filter(grams_of(F.col("words")), lambda g: g.contains(" ")).alias("pairs"))
     wordings = F.broadcast(pairs_of.groupBy("family").agg(F.collect_list("pairs").alias("wordings")))
     overlap = F.array_max(F.transform("wordings", lambda p: F.size(F.array_intersect(p, F.col("grams"))) / F.size(p)))
-    return named.join(wordings, "family").withColumn("overlap", overlap).where(F.col("overlap") >= MIN_OVERLAP).select(
-        "doc_id", "at", "line", "family", "probability", "overlap")
+    stated = materialize(named.join(wordings, "family").withColumn("overlap", overlap).where(F.col("overlap") >= MIN_OVERLAP).select(
+        "row", "doc_id", "at", "span", "line", "family", "probability", "overlap"), "licence_statements")
+    # A paragraph adds nothing where one of its lines states the same licence alone.
+    alone = stated.where("span = 1").select(F.col("row").alias("_row"), F.col("family").alias("_family"), F.col("at").alias("_at"))
+    inside = (F.col("row") == F.col("_row")) & (F.col("family") == F.col("_family")) & F.col("_at").between(F.col("at"), F.col("at") + F.col("span") - 1)
+    return stated.join(alone, inside & (F.col("span") > 1), "left_anti").select("doc_id", "at", "line", "family", "probability", "overlap")

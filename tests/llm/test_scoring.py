@@ -143,6 +143,28 @@ def test_licence_statements(spark):
     assert licences.scan_licences(empty(spark)).count() == 0
 
 
+def test_wrapped_licence_notices(spark):
+    rng = random.Random(7)
+    notices = {
+        "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+        "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+        "gpl": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    }
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(20)) for _ in range(150)]
+    texts += [f"Some title\n\n{notice}\n\n{texts[0]}\n{texts[1]}" for notice in notices.values()]
+    found = [(r.doc_id, r.at, r.family, r.line) for r in licences.scan_licences(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [(150 + i, 2, family, notice) for i, (family, notice) in enumerate(notices.items())]
+
+
 def test_conversations_follow_quotes(spark):
     # Made-up messages: two threads, a nested quote whose nearest source is lost, and odd rows.
     messages = [
