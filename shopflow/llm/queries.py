@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+import os
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopflow.llm import (
+    decontamination, html_text, licences, line_dedup, mixing, packing, quality_model, quality_votes, simhash, tokens, toxicity, vector_codes,
+)
+from shopflow.operators.common import broadcast_if_small
 
-from shopflow.llm import decontamination, html_text, licences, line_dedup, mixing, quality_model, quality_votes, simhash, toxicity
+# Labels up to which a total of each is sent to all tasks.
+FEW_LABELS = 10_000
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -54,3 +64,20 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents without the lines that repeat earlier ones."""
     return line_dedup.drop_repeated_lines(_table(spark, base_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """All documents as token pieces, packed into as few training sequences as possible."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = tokens.token_pieces(_table(spark, base_dir, "documents"), tokenizer_file, packing.SEQUENCE_TOKENS)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(pieces, ["doc_id", "piece"])
+
+
+def coded_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All embeddings as codes of 16 parts, with the error of each vector and of its label."""
+    books, coded = vector_codes.compress(_table(spark, base_dir, "embeddings"))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    joined = coded.join(broadcast_if_small(by_label, FEW_LABELS), F.col("label").eqNullSafe(F.col("of_label")))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return joined.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
