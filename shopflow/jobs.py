@@ -14,7 +14,8 @@ re-read in every micro-batch from ``--dims``, the output folder of the
 route-changes job (one row per record); without it they are rebuilt from the
 change table under ``--base``, which suits backfills and small tables only.
 ``--compact-minutes`` makes daily-actives and route-changes merge their output
-into one stored row per key at that interval.
+into one stored row per key at that interval. order-backlog works off all
+changes that are there, in any order and in bounded steps, and stops.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from shopflow.operators.cdc import parse_changes
 from shopflow.session import build_session
 from shopflow.sources.stream import kafka_stream
 from shopflow.sources.tables import read_table, table_path
-from shopflow.streaming import change_routing, daily_actives, log_split, order_wide
+from shopflow.streaming import change_routing, daily_actives, log_split, order_backlog, order_wide
 
 SOURCES = {
     "split-logs": "app_log",
@@ -35,6 +36,7 @@ SOURCES = {
     "daily-counts": "app_log",
     "order-wide": "db_changes",
     "order-versions": "db_changes",
+    "order-backlog": "db_changes",
 }
 
 
@@ -80,6 +82,8 @@ def main(argv: list[str] | None = None) -> None:
         query = daily_actives.start_daily_counts(spark, source, args.out, args.checkpoint, trigger)
     elif args.job == "order-versions":
         query = order_wide.start_insert_versions(spark, source, args.out, args.checkpoint, trigger)
+    elif args.job == "order-backlog":
+        query = order_backlog.start_order_backlog(spark, source, args.out, args.checkpoint, dims_loader)
     else:
         query = order_wide.start_order_wide(spark, source, args.out, args.checkpoint, dims_loader, trigger)
     if not args.compact_minutes:

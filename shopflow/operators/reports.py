@@ -7,7 +7,7 @@ rows, which stay small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import match_all, query_tokens, tokenize
@@ -240,3 +240,16 @@ def daily_shop_report(actives: DataFrame, wide: DataFrame, day=None) -> DataFram
     counts = ["devices", "active_users", "lines", "orders", "buyers", "active_buyers"]
     return visits.join(sales, "day", "full").join(both, "day", "left").select(
         "day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], F.coalesce("amount", F.lit(0)).cast(AMOUNT_TYPE).alias("amount"))
+
+
+def backlog_by_day(arrivals: DataFrame) -> DataFrame:
+    """Per arrival day: headers, lines and completed pairs, and the lines that still waited for their header at its end.
+
+    ``arrivals`` has an ``event`` ('header', 'line' or 'pair') and its
+    ``arrival_ts``. A line has one pair at most, so those waiting are all lines
+    so far less all pairs so far. That running sum sees one row a day.
+    """
+    counts = [F.count(F.when(F.col("event") == event, 1)).alias(f"{event}s") for event in ("header", "line", "pair")]
+    by_day = arrivals.groupBy(timestamp_date(F.col("arrival_ts")).alias("arrival_date")).agg(*counts)
+    so_far = Window.orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return by_day.withColumn("waiting_lines", F.sum(F.col("lines") - F.col("pairs")).over(so_far))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -89,6 +91,20 @@ def test_daily_counts_stream_survives_restart(spark, sf0001, scratch):
     run(dau_stream.start_daily_counts(spark, f"{src}/*", out, ck, ONCE))
     expected = daily_actives.daily_first_entry(spark, sf0001).groupBy("dt").agg(F.count(F.lit(1)).alias("devices"))
     same(dau_stream.read_daily_counts(spark, out), expected)
+    assert not list(Path(ck).glob("state/*"))
+
+
+def test_very_late_entries_count_for_their_own_day(spark, scratch):
+    # Made-up records: day by day one more device, then records that are weeks late, new and known, and a batch that is written again.
+    def batch(*entries):
+        lines = [(n, 0, f'{{"common":{{"mid":"{mid}"}},"page":{{"page_id":"home"}},"ts":{(20_000 + day) * 86_400_000}}}') for n, (day, mid) in enumerate(entries)]
+        return spark.createDataFrame(lines, "log_offset long, topic_partition int, line string").withColumn("arrival_ts", F.current_timestamp())
+
+    batches = [batch((0, "a"), (0, "b")), batch((1, "a"), (1, "a")), batch((40, "a")), batch((0, "c"), (0, "a"), (41, "a"))]
+    for number in (0, 1, 2, 3, 3):
+        dau_stream.write_count_batch(batches[number], number, scratch)
+    found = {r.dt.toordinal() - dt.date(1970, 1, 1).toordinal() - 20_000: r.devices for r in dau_stream.read_daily_counts(spark, scratch).collect()}
+    assert found == {0: 3, 1: 1, 40: 1, 41: 1}
 
 
 def test_order_wide_stream_equals_batch(spark, sf0001, scratch):
