@@ -58,6 +58,11 @@ def _new_ids(token: str | None) -> Column:
     return F.concat(F.lit(f"auto-{token}-"), F.col("write_seq").cast("string"))
 
 
+def target_id(token: str) -> Column:
+    """Id of the document that a request changes or, with ``token``, creates."""
+    return F.when((F.col("op") == "create") | F.col("doc_id").isNull(), _new_ids(token)).otherwise(F.col("doc_id"))
+
+
 def _doc() -> list[Column]:
     return [F.col(c) for c in FIELD_NAMES]
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.time import timestamp_date
 from shopflow.operators import keyed, search
 from shopflow.plans import defaults
-from shopflow.session import materialize
+from shopflow.session import materialize, new_work_dir
+from shopflow.sources.collection import StoredCollection
 from shopflow.sources.tables import read_table, read_table_if_exists
 
 
@@ -25,6 +27,22 @@ def apply_film_writes(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(keyed.apply_writes(_films(spark, base_dir), _writes(spark, base_dir)), "films")
 
 
+def films_after_each_day(spark: SparkSession, base_dir: str, parts: int | None = None) -> DataFrame:
+    """Stores the collection, applies the write requests day by day, and counts requests and documents after each day.
+
+    A day's requests rewrite only the stored parts of the documents they name.
+    """
+    writes = _writes(spark, base_dir)
+    day = timestamp_date(F.col("issued_at"))
+    stored = StoredCollection.create(_films(spark, base_dir), f"{new_work_dir(spark, 'stored_films')}/films", parts)
+    days = writes.where("write_seq IS NOT NULL").groupBy(day.alias("day")).agg(F.countDistinct("write_seq").alias("requests"))
+    rows = []
+    for row in days.orderBy("day").collect():
+        stored.apply(writes.where(day == F.lit(row.day)))
+        rows.append((row.day, row.requests, stored.read().count()))
+    return spark.createDataFrame(rows, "day date, requests long, documents long")
+
+
 def upsert_films(spark: SparkSession, base_dir: str) -> DataFrame:
     """The collection after its put requests (insert or replace by id)."""
     return keyed.upsert(_films(spark, base_dir), _writes(spark, base_dir))
