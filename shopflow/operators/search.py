@@ -1,9 +1,8 @@
 """Text search over order lines and films: matching, BM25 relevance, highlighting, top-k.
 
-Ranking statistics (line count, mean length, document frequency of each
-query token) come from one global aggregate over the searched day, with the
-partial aggregate done per task; the single result row is read back into the
-plan as a scalar subquery, so no side is joined against all lines. Ranks are
+Relevance is scored from a written word table: for each day and word, the lines
+that hold it. A search reads the rows of its own words and two figures about
+the day; it neither reads nor splits the texts again. Ranks are
 numbered with a range-partitioned sort, never a single-partition window, and
 pages keep only the leading rows they need.
 """
@@ -19,7 +18,6 @@ from shopflow.functions.text import (
     match_any,
     matched_count,
     query_tokens,
-    term_frequency,
     tokenize,
 )
 from shopflow.operators.common import number_rows, top_rows
@@ -47,39 +45,39 @@ def matching(df: DataFrame, query: str | None, text_col: str) -> DataFrame:
     return df.where(match_all(tokenize(F.col(text_col)), query_tokens(query)))
 
 
-def bm25_scores(day_rows: DataFrame, q_tokens: list[str], text_col: str) -> DataFrame:
-    """Rows of ``day_rows`` matching all query tokens, with their BM25 score.
+def word_table(lines: DataFrame, text_col: str, day: str, key: str) -> DataFrame:
+    """One row per day, word and line: how often the line has the word, and how many words it has in all."""
+    tokens = lines.select(day, key, tokenize(F.col(text_col)).alias("_tokens"))
+    words = tokens.select(day, key, F.size("_tokens").alias("line_words"), F.explode("_tokens").alias("word"))
+    return words.groupBy(day, "word", key, "line_words").agg(F.count(F.lit(1)).alias("times"))
 
-    Statistics cover every row of ``day_rows``, matching or not. The score
+
+def day_statistics(lines: DataFrame, text_col: str, day: str) -> DataFrame:
+    """Number and mean length in words of each day's lines, those without words included."""
+    return lines.groupBy(day).agg(F.count(F.lit(1)).alias("lines"), F.avg(F.size(tokenize(F.col(text_col)))).alias("mean_words"))
+
+
+def bm25_scores(words: DataFrame, statistics: DataFrame, q_tokens: list[str], key: str) -> DataFrame:
+    """``key, score`` of the lines of one day that hold all query tokens.
+
+    ``words`` and ``statistics`` are that day's rows of the tables above. The score
     sums, over the query tokens with repeats,
     ln(1 + (N - df + 0.5) / (df + 0.5)) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * dl / avgdl)).
     """
-    toks = day_rows.withColumn("_tokens", tokenize(F.col(text_col)))
     distinct = sorted(set(q_tokens))
-    stats = toks.agg(
-        F.struct(
-            F.count(F.lit(1)).cast("double").alias("n"),
-            F.avg(F.size("_tokens")).alias("avgdl"),
-            *[
-                F.sum(F.array_contains("_tokens", F.lit(t)).cast("long")).cast("double").alias(f"df{i}")
-                for i, t in enumerate(distinct)
-            ],
-        ).alias("s")
-    ).scalar()
-    dl = F.size("_tokens").cast("double")
-    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * dl / stats["avgdl"])
-    terms = []
-    for t in q_tokens:
-        df_t = stats[f"df{distinct.index(t)}"]
-        idf = F.log(F.lit(1.0) + (stats["n"] - df_t + F.lit(0.5)) / (df_t + F.lit(0.5)))
-        tf = term_frequency(F.col("_tokens"), F.lit(t)).cast("double")
-        terms.append(idf * tf * F.lit(K1 + 1) / (tf + norm))
+    found = words.where(F.col("word").isin(distinct))
+    # A row of the table is a line with the word, so counting rows gives the word's document frequency.
+    held = found.agg(F.struct(*[F.count(F.when(F.col("word") == t, 1)).cast("double").alias(f"df{i}") for i, t in enumerate(distinct)], F.lit(0))).scalar()
+    stats = statistics.agg(F.struct(F.max("lines").cast("double").alias("n"), F.max("mean_words").alias("avgdl"))).scalar()
+    times = [F.max(F.when(F.col("word") == t, F.col("times"))).cast("double").alias(f"tf{i}") for i, t in enumerate(distinct)]
+    hits = found.groupBy(key).agg(F.max("line_words").cast("double").alias("dl"), *times).dropna()
+    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / stats["avgdl"])
     score = F.lit(0.0)
-    for term in terms:
-        score = score + term
-    q = F.array(*[F.lit(t) for t in q_tokens]) if q_tokens else F.array().cast("array<string>")
-    hits = toks.where(match_all(F.col("_tokens"), q))
-    return hits.withColumn("score", score).drop("_tokens")
+    for t in q_tokens:
+        i = distinct.index(t)
+        idf = F.log(F.lit(1.0) + (stats["n"] - held[f"df{i}"] + F.lit(0.5)) / (held[f"df{i}"] + F.lit(0.5)))
+        score = score + idf * F.col(f"tf{i}") * F.lit(K1 + 1) / (F.col(f"tf{i}") + norm)
+    return hits.select(key, score.alias("score"))
 
 
 def rank_order(key: str) -> list[Column]:

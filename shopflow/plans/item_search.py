@@ -1,8 +1,8 @@
 """Item search over the wide order table: matching, relevance, highlighting and sales splits.
 
-Queries about a day take the written wide order table as ``wide`` and then
-read that day's partition only. Without it they build the table from the raw
-changes.
+Queries about a day read that day's folders of the written day tables. They can
+be given as ``tables``; otherwise those of the changes under ``base_dir`` are
+used, and written first if there are none yet.
 """
 
 from __future__ import annotations
@@ -14,57 +14,53 @@ from shopflow.functions.text import tokenize
 from shopflow.operators import orders, reports, search
 from shopflow.plans import defaults
 from shopflow.plans.changes import changes
-from shopflow.plans.orders import order_wide_join
+from shopflow.plans.day_tables import DayTables, day_tables
 from shopflow.session import materialize
 
 
-def _matching(spark: SparkSession, base_dir: str, q: str, day: str, wide: DataFrame | None) -> DataFrame:
-    return reports.item_lines(order_wide_join(spark, base_dir) if wide is None else wide, q, day)
+def _matching(spark: SparkSession, base_dir: str, q: str, day: str, tables: DayTables | None) -> DataFrame:
+    return reports.item_lines((tables or day_tables(spark, base_dir)).wide, q, day)
 
 
 def item_sales_by_age_band(
-    spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, wide: DataFrame | None = None
+    spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, tables: DayTables | None = None
 ) -> DataFrame:
     """An item's sales on a day in three buyer age bands."""
-    return reports.sales_by_age_band(_matching(spark, base_dir, q, day, wide))
+    return reports.sales_by_age_band(_matching(spark, base_dir, q, day, tables))
 
 
 def item_sales_by_gender(
-    spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, wide: DataFrame | None = None
+    spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, tables: DayTables | None = None
 ) -> DataFrame:
     """An item's sales on a day by buyer gender."""
-    return reports.sales_by_gender(_matching(spark, base_dir, q, day, wide))
+    return reports.sales_by_gender(_matching(spark, base_dir, q, day, tables))
 
 
 def amount_by_field(
     spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, field: str = "province_id",
-    wide: DataFrame | None = None,
+    tables: DayTables | None = None,
 ) -> DataFrame:
     """An item's sales on a day grouped by any column of the wide order table."""
-    return reports.amount_by_field(_matching(spark, base_dir, q, day, wide), field)
+    return reports.amount_by_field(_matching(spark, base_dir, q, day, tables), field)
 
 
 def item_hit_total(
-    spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, wide: DataFrame | None = None
+    spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, tables: DayTables | None = None
 ) -> DataFrame:
     """Number of an item's matching lines on a day, regardless of paging."""
-    return _matching(spark, base_dir, q, day, wide).agg(F.count(F.lit(1)).cast("long").alias("total"))
+    return _matching(spark, base_dir, q, day, tables).agg(F.count(F.lit(1)).cast("long").alias("total"))
 
 
-def _day_lines(spark: SparkSession, base_dir: str, day: str, wide: DataFrame | None) -> DataFrame:
-    """All wide order lines of one day; built from raw changes, they are written once, as scoring reads them several times."""
-    on_day = F.col("create_date") == F.lit(day).cast("date")
-    if wide is not None:
-        return wide.where(on_day)
-    return materialize(order_wide_join(spark, base_dir).where(on_day), "day_lines")
+def _scores(spark: SparkSession, of_day: DayTables, q: str) -> DataFrame:
+    return search.bm25_scores(of_day.words, of_day.statistics, search.query_token_list(spark, q), "detail_id")
 
 
 def bm25_rank(
-    spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, wide: DataFrame | None = None
+    spark: SparkSession, base_dir: str, q: str = defaults.ITEM_QUERY, day: str = defaults.DAY, tables: DayTables | None = None
 ) -> DataFrame:
     """An item's matching lines on a day, scored and ranked by relevance."""
-    scored = search.bm25_scores(_day_lines(spark, base_dir, day, wide), search.query_token_list(spark, q), "sku_name")
-    return search.ranked(materialize(scored.select("detail_id", "score"), "bm25_scores"), "detail_id")
+    scored = _scores(spark, (tables or day_tables(spark, base_dir)).on(day), q)
+    return search.ranked(materialize(scored, "bm25_scores"), "detail_id")
 
 
 def item_detail_page(
@@ -74,13 +70,13 @@ def item_detail_page(
     day: str = defaults.DAY,
     page_no: int = defaults.PAGE_NO,
     page_size: int = defaults.PAGE_SIZE,
-    wide: DataFrame | None = None,
+    tables: DayTables | None = None,
 ) -> DataFrame:
     """One page of an item's lines on a day, most relevant first, matched words highlighted."""
     search.check_page(page_no, page_size)
-    scored = search.bm25_scores(_day_lines(spark, base_dir, day, wide), search.query_token_list(spark, q), "sku_name")
-    page = search.page_of(scored, search.rank_order("detail_id"), page_no, page_size)
-    page = search.highlighted(page, q, "sku_name", "sku_name")
+    of_day = (tables or day_tables(spark, base_dir)).on(day)
+    page = search.page_of(_scores(spark, of_day, q), search.rank_order("detail_id"), page_no, page_size)
+    page = search.highlighted(of_day.wide.join(page, "detail_id"), q, "sku_name", "sku_name")
     return page.select(
         F.col("position").cast("int").alias("position"),
         "detail_id",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import cdc, keyed, logs, reports, search
 from shopflow.operators.common import number_rows, top_rows
 from shopflow.sources import sinks
+from tests.test_search import scores
 
 LOG = "topic_partition int, log_offset long, arrival_ts timestamp, line string"
 ARRIVAL = dt.datetime(2025, 6, 10, 12)
@@ -44,7 +45,7 @@ def test_event_times_far_out_keep_the_query_alive(spark):
 def test_query_without_tokens_finds_nothing(spark):
     lines = spark.createDataFrame([(1, "red phone")], "detail_id long, sku_name string")
     for q in ("!!!", "", None):
-        assert search.bm25_scores(lines, search.query_token_list(spark, q), "sku_name").count() == 0
+        assert scores(lines, search.query_token_list(spark, q)).count() == 0
 
 
 def test_rows_are_numbered_without_gaps_beside_other_columns(spark):

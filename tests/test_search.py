@@ -27,13 +27,20 @@ def test_number_rows_is_a_total_order(spark):
     assert got == {r[0]: i + 1 for i, r in enumerate(expected)}
 
 
+def scores(lines, q):
+    """Scores of ``lines`` as those of one day."""
+    of_day = lines.withColumn("day", F.lit(1))
+    words, statistics = search.word_table(of_day, "sku_name", "day", "detail_id"), search.day_statistics(of_day, "sku_name", "day")
+    return search.bm25_scores(words, statistics, q, "detail_id")
+
+
 def test_bm25_scores_and_ranks(spark):
     rnd = random.Random(3)
     # Product names made up for the test.
     names = [" ".join(rnd.choice(WORDS) for _ in range(rnd.randint(1, 6))) for _ in range(60)] + ["", "!!!"]
     df = spark.createDataFrame(list(enumerate(names)), "detail_id long, sku_name string")
     q = ["red", "red", "手"]
-    scored = search.ranked(search.bm25_scores(df, q, "sku_name"), "detail_id").collect()
+    scored = search.ranked(scores(df, q), "detail_id").collect()
     toks = {i: py_tokens(n) for i, n in enumerate(names)}
     n = len(names)
     avgdl = sum(len(t) for t in toks.values()) / n
