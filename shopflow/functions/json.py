@@ -4,7 +4,8 @@ Raw records arrive as JSON text. Each line is parsed once into a VARIANT
 (``try_parse_json``), and every field is then read from that binary value
 with ``variant_get``: no second parse, no Python, and the JSON type of a
 value (integer, string, object ...) stays visible, which the validity rules
-need. Numbers keep every digit because the variant stores them as decimals.
+need. The variant stores numbers as decimals of up to 38 digits; longer ones
+are taken from the text itself.
 """
 
 from __future__ import annotations
@@ -12,6 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Numbers that a variant would round: over 38 digits, or many digits with an exponent.
+LONG_NUMBER = r"\d[\d.]{38}|\d[\d.]{15,}[eE]"
+# A JSON text falls into strings, numbers, names and single marks; white space between them is left out.
+TOKENS = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[a-z]++|[\[\]{}:,]'
+# Starts a string that stands for a number. As a control character it does not occur in names or texts.
+NUMBER_MARK = r"\u0001"
+
 
 def parse(text: Column) -> Column:
     """VARIANT of a JSON text; null for empty, truncated or non-JSON text.
@@ -26,15 +34,29 @@ def parse(text: Column) -> Column:
     return F.get(alone, F.lit(0))
 
 
-def with_parsed(df: DataFrame, text_col: str, name: str = "v") -> DataFrame:
+def _with_quoted_numbers(text: Column) -> Column:
+    """VARIANT of a JSON text in which every number is a marked string, so that none is rounded."""
+    tokens = F.regexp_extract_all(text, F.lit(TOKENS), 0)
+    quoted = F.transform(tokens, lambda t: F.when(t.rlike(r"^[-\d]"), F.concat(F.lit(f'"{NUMBER_MARK}'), t, F.lit('"'))).otherwise(t))
+    return parse(F.array_join(quoted, ""))
+
+
+def with_parsed(df: DataFrame, text_col: str, name: str = "v", exact: str | None = None) -> DataFrame:
     """Adds ``name``, the VARIANT of JSON column ``text_col``, computed once per row.
 
+    With ``exact``, also a column of that name for ``compact`` and ``text``: null,
+    unless the text has numbers that the variant would round.
+
     The value comes out of a one-element generator. A plain projection would
     let the optimizer push later filters below it and inline the parse into
     each predicate, parsing the same text once per condition (measured about
     three times slower); filters cannot be pushed below a generator.
     """
-    return df.select("*", F.explode(F.array(parse(F.col(text_col)))).alias(name))
+    text = F.col(text_col)
+    if exact is None:
+        return df.select("*", F.explode(F.array(parse(text))).alias(name))
+    both = F.struct(parse(text).alias(name), F.when(text.rlike(LONG_NUMBER), _with_quoted_numbers(text)).alias(exact))
+    return df.select("*", F.explode(F.array(both)).alias("_parsed")).select("*", "_parsed.*").drop("_parsed")
 
 
 def looks_like_object(text: Column) -> Column:
@@ -72,9 +94,10 @@ def is_present(v: Column, path: str) -> Column:
     return n.isNotNull() & ~F.coalesce(F.is_variant_null(n), F.lit(True))
 
 
-def text(v: Column, path: str) -> Column:
-    """The value as text: strings unchanged, numbers as their decimal text."""
-    return F.try_variant_get(v, path, "string")
+def text(v: Column, path: str, exact: Column | None = None) -> Column:
+    """The value as text: strings unchanged, numbers as their decimal text, with ``exact`` in every digit."""
+    found = F.try_variant_get(v, path, "string")
+    return found if exact is None else F.when(exact.isNull(), found).otherwise(F.ltrim(F.try_variant_get(exact, path, "string"), F.lit("\x01")))
 
 
 def as_long(v: Column, path: str) -> Column:
@@ -92,9 +115,10 @@ def as_money(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "decimal(16,2)")
 
 
-def compact(v: Column, path: str) -> Column:
-    """The value re-serialised as compact JSON text, digits kept."""
-    return F.to_json(node(v, path))
+def compact(v: Column, path: str, exact: Column) -> Column:
+    """The value re-serialised as compact JSON text; its numbers keep every digit."""
+    unquoted = F.regexp_replace(F.to_json(node(exact, path)), r'"\\u0001([^"]*+)"', "$1")
+    return F.when(exact.isNull(), F.to_json(node(v, path))).otherwise(unquoted)
 
 
 def elements(v: Column, path: str) -> Column:

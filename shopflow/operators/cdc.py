@@ -49,7 +49,7 @@ def parse_changes(db_changes: DataFrame) -> DataFrame:
     if "change_seq" not in db_changes.columns:
         order = F.col("log_offset") * MAX_PARTITIONS + F.col("topic_partition")
         db_changes = db_changes.withColumn("change_seq", order)
-    df = J.with_parsed(db_changes.select("change_seq", "topic_partition", "log_offset", "arrival_ts", "line"), "line")
+    df = J.with_parsed(db_changes.select("change_seq", "topic_partition", "log_offset", "arrival_ts", "line"), "line", exact="exact")
     v = F.col("v")
     parsed = (
         v.isNotNull()
@@ -72,8 +72,8 @@ def parse_changes(db_changes: DataFrame) -> DataFrame:
         op_code(ctype).alias("op"),
         F.when(parsed, J.as_long(v, "$.ts")).alias("commit_ts"),
         has_data.alias("has_data"),
-        F.when(has_data, J.compact(v, "$.data")).alias("data"),
-        F.when(has_data, J.text(v, "$.data.id")).alias("data_id"),
+        F.when(has_data, J.compact(v, "$.data", F.col("exact"))).alias("data"),
+        F.when(has_data, J.text(v, "$.data.id", F.col("exact"))).alias("data_id"),
     )
 
 

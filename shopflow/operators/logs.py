@@ -52,7 +52,7 @@ def parse_records(app_log: DataFrame) -> DataFrame:
     (why an invalid record is rejected) and the ``has_page``/``has_start``/
     ``has_err`` flags, which are false for invalid records.
     """
-    df = J.with_parsed(app_log.select("topic_partition", "log_offset", "arrival_ts", "line"), "line")
+    df = J.with_parsed(app_log.select("topic_partition", "log_offset", "arrival_ts", "line"), "line", exact="exact")
     v = F.col("v")
     is_obj = v.isNotNull() & J.looks_like_object(F.col("line"))
     mid = J.text(v, "$.common.mid")
@@ -70,6 +70,7 @@ def parse_records(app_log: DataFrame) -> DataFrame:
         "arrival_ts",
         "line",
         "v",
+        "exact",
         valid.alias("valid"),
         reason.alias("reason"),
         F.when(valid, J.as_long(v, "$.ts")).alias("ts"),
@@ -138,7 +139,7 @@ def errors(records: DataFrame, dedupe: bool = True) -> DataFrame:
         "log_offset",
         "mid",
         "ts",
-        J.compact(F.col("v"), "$.err").alias("err"),
+        J.compact(F.col("v"), "$.err", F.col("exact")).alias("err"),
         F.col("line").alias("raw"),
     )
     return _once(rows, dedupe)

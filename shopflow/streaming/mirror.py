@@ -52,7 +52,7 @@ def start_mirror(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger
 def read_mirror(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current rows of every table, without deleted ones; ``data`` is the row as JSON text."""
     last = last_messages(sinks.read_batches(spark, f"{out_dir}/rows", StructType.fromDDL(ROW_SCHEMA))).where("op <> 'D'")
-    return J.with_parsed(last, "line").select(*ROW_KEY, "commit_ts", J.compact(F.col("v"), "$.data").alias("data"))
+    return J.with_parsed(last, "line", exact="exact").select(*ROW_KEY, "commit_ts", J.compact(F.col("v"), "$.data", F.col("exact")).alias("data"))
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
