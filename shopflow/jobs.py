@@ -13,8 +13,7 @@ Routes are re-read from ``--base`` in every micro-batch. Dimensions are
 re-read in every micro-batch from ``--dims``, the output folder of the
 route-changes job (one row per record); without it they are rebuilt from the
 change table under ``--base``, which suits backfills and small tables only.
-``--compact-minutes`` makes daily-actives and route-changes merge their output
-into one stored row per key at that interval. order-backlog works off all
+order-backlog works off all
 changes that are there, in any order and in bounded steps, and stops.
 """
 
@@ -52,10 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--kafka", default=None, help="Kafka bootstrap servers to read from")
     parser.add_argument("--topic", default=None, help="Kafka topic to read")
     parser.add_argument("--dims", default=None, help="output folder of the route-changes job, for dimensions")
-    parser.add_argument("--compact-minutes", type=float, default=None, help="interval of merging the output (daily-actives, route-changes)")
     args = parser.parse_args(argv)
-    if args.compact_minutes and args.job not in ("daily-actives", "route-changes"):
-        parser.error(f"--compact-minutes does not apply to {args.job}")
 
     spark = build_session(f"shopflow-{args.job}")
     base = args.base
@@ -86,20 +82,7 @@ def main(argv: list[str] | None = None) -> None:
         query = order_backlog.start_order_backlog(spark, source, args.out, args.checkpoint, dims_loader)
     else:
         query = order_wide.start_order_wide(spark, source, args.out, args.checkpoint, dims_loader, trigger)
-    if not args.compact_minutes:
-        query.awaitTermination()
-        return
-
-    def compact() -> None:
-        if args.job == "route-changes":
-            change_routing.compact_dimension_table(spark, args.out)
-        else:
-            raw_schema = read_table(spark, base, "app_log").schema
-            daily_actives.compact_daily_active_table(spark, args.out, daily_actives.table_schema(spark, raw_schema, dims_loader))
-
-    while not query.awaitTermination(args.compact_minutes * 60):
-        compact()
-    compact()
+    query.awaitTermination()
 
 
 if __name__ == "__main__":

@@ -1,4 +1,4 @@
-"""Compaction, the table mirror, dimension versions and the daily report on small tables with expected rows. All rows are made up."""
+"""Snapshots, the table mirror, dimension versions and the daily report on small tables with expected rows. All rows are made up."""
 
 from __future__ import annotations
 
@@ -19,50 +19,32 @@ def last_per_name(rows):
     return sinks.latest_per_key(rows, ["name"], ["seq"])
 
 
-def test_compaction_leaves_one_row_per_key(spark, scratch, monkeypatch):
-    path, schema = f"{scratch}/table", "name string, seq long, colour string, day date"
+def test_snapshots_hold_one_row_per_key(spark, scratch):
+    path, schema = f"{scratch}/table", StructType.fromDDL("name string, seq long, colour string, day date")
     day, next_day = NOON.date(), NOON.date() + dt.timedelta(days=1)
+    snapshots = []
 
     def append(batch_id, *rows):
         sinks.append_batch(spark.createDataFrame(rows, schema), path, batch_id, ["day"])
 
-    def stored():
-        return sorted(tuple(r)[:4] for r in sinks.read_batches(spark, path, parsed).select("name", "seq", "colour", "day").collect())
+    def stored(earlier=None, source=path):
+        out = sinks.write_snapshot(spark, source, schema, last_per_name, f"{scratch}/snapshot-{len(snapshots)}", earlier, ["day"])
+        snapshots.append(out)
+        return sorted(tuple(r) for r in out.select("name", "seq", "colour", "day").collect())
 
-    def compact():
-        sinks.compact(spark, path, parsed, last_per_name, ["day"])
-
-    def files():
-        return len(list(Path(path).rglob("*.parquet")))
-
-    parsed = StructType.fromDDL(schema)
     append(0, ("a", 1, "red", day), ("b", 1, "red", day))
     append(1, ("a", 2, "blue", next_day), ("c", 1, None, None))
     append(2, ("b", 1, "red", day))
-    expected, before = [("a", 2, "blue", next_day), ("b", 1, "red", day), ("c", 1, None, None)], files()
-    with monkeypatch.context() as stopped:
-        stopped.setattr(sinks, "_remove_batches", lambda *_: None)
-        compact()
-    assert len(stored()) == 8
-    for _ in range(2):
-        compact()
-        assert stored() == expected and files() < before
+    expected = [("a", 2, "blue", next_day), ("b", 1, "red", day), ("c", 1, None, None)]
+    assert stored() == expected == stored(snapshots[-1])
+    assert len(list(Path(scratch).glob("snapshot-0/**/*.parquet"))) < len(list(Path(path).rglob("*.parquet")))
     # A replay that would now write another colour for the same change does not count.
     append(1, ("a", 2, "green", next_day))
-    compact()
-    assert stored() == expected
-    append(3, ("a", 3, "grey", day))
-    compact()
-    assert stored() == [("a", 3, "grey", day), *expected[1:]]
-
-
-def test_compaction_keeps_batches_of_other_processes(spark, scratch):
-    path, schema = f"{scratch}/table", "name string, seq long"
-    sinks.append_batch(spark.createDataFrame([("a", 1)], schema), path, 0)
-    sinks._written.pop(path)
-    sinks.compact(spark, path, StructType.fromDDL(schema), last_per_name)
-    rows = sinks.read_batches(spark, path, StructType.fromDDL(schema))
-    assert rows.count() == 2 and last_per_name(rows).count() == 1
+    assert stored(snapshots[-1]) == stored() == expected
+    # The batches of a snapshot can be put away: the next one needs only those appended since.
+    path = f"{scratch}/later"
+    append(3, ("a", 3, "grey", day), ("b", 1, "green", day))
+    assert stored(snapshots[-1], path) == [("a", 3, "grey", day), *expected[1:]]
 
 
 def test_mirror_takes_the_last_message(spark, scratch):

@@ -184,11 +184,3 @@ def test_dimensions_from_the_routing_table(spark, sf0001, scratch):
     chg = cdc.parse_changes(raw)
     same(users, dims.user_dimension(chg, "2025-06-15"))
     same(provinces, dims.province_dimension(chg))
-
-
-def test_launcher_compacts(spark, sf0001, scratch):
-    from shopflow import jobs
-
-    jobs.main(["route-changes", "--base", sf0001, "--out", f"{scratch}/out", "--checkpoint", f"{scratch}/ck", "--once", "--compact-minutes", "60"])
-    stored = spark.read.parquet(f"{scratch}/out/dims")
-    assert 0 < stored.count() == change_routing.read_dimension_table(spark, f"{scratch}/out").count()
