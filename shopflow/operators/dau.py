@@ -16,22 +16,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopflow.functions.time import epoch_ms_date, epoch_ms_hour, previous_day
-from shopflow.operators.common import earliest_by
+from shopflow.operators.common import conform, earliest_by
 from shopflow.operators.dims import enrich_province, enrich_user
 from shopflow.operators.logs import PAGE_ROW_COLUMNS
 
 FIRST_ORDER = ["ts", "topic_partition", "log_offset"]
 
-# Columns of the daily active device table, in order.
-DAU_COLUMNS = [
-    "mid", "user_id", "province_id", "channel", "is_new", "model", "operate_system", "version_code", "brand",
-    "page_id", "page_item", "page_item_type", "during_time", "sourceType",
-    "user_gender", "user_age",
-    "province_name", "province_iso_code", "province_3166_2", "province_area_code",
-    "dt", "hr", "ts",
-]
+# The daily active device table.
+DAU_SCHEMA = """
+    mid string, user_id string, province_id string, channel string, is_new string, model string, operate_system string,
+    version_code string, brand string, page_id string, page_item string, page_item_type string, during_time long, sourceType string,
+    user_gender string, user_age int,
+    province_name string, province_iso_code string, province_3166_2 string, province_area_code string,
+    dt date, hr string, ts long"""
+DAU_COLUMNS = [field.split()[0] for field in DAU_SCHEMA.split(",")]
 
 
 def _day(d) -> Column:
@@ -135,7 +136,8 @@ def daily_active_devices(
     ``extra`` columns of the first entries (such as the record key) are kept after the table's own.
     """
     enriched = enrich_province(enrich_user(first_with_payload, users), provinces, wide_names=False)
-    return enriched.select(*DAU_COLUMNS, *(extra or []))
+    # Page rows, users and provinces are bound to the table by name.
+    return conform(enriched, StructType([*StructType.fromDDL(DAU_SCHEMA), *[enriched.schema[c] for c in extra or []]]))
 
 
 def dau_payload() -> list[str]:

@@ -13,14 +13,16 @@ small at run time and splits a hot key's partition when one is skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import json as J
 from shopflow.functions.time import age_years
 from shopflow.operators.cdc import table_changes
-from shopflow.operators.common import latest_by
+from shopflow.operators.common import latest_by, running
 
+# Seconds of a user's orders and changes that one window task covers.
+ARRIVAL_RUN_S = 3600
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -135,51 +137,24 @@ def enrich_province(facts: DataFrame, provinces: DataFrame, key: str = "province
     return joined.drop("_province_key")
 
 
-def enrich_user_as_of_arrival(headers: DataFrame, changes: DataFrame, salts: int = 8) -> DataFrame:
+def enrich_user_as_of_arrival(headers: DataFrame, changes: DataFrame) -> DataFrame:
     """Per header (id, user_id), the user's gender as known when the header arrived.
 
     Among the user's changes that arrived at or before the header, the one
     with the highest ``change_seq`` wins; later changes never revise a row.
     Headers and user changes are merged into one time line per user and a
-    running maximum is carried along it. A user's headers are spread over
-    ``salts`` sub-lines (each with a copy of that user's changes), so a user
-    with a large share of all orders does not land in one task.
+    running maximum is carried along it, in stretches of ``ARRIVAL_RUN_S``, so
+    that a user with a large share of all orders does not land in one task.
     """
-    v = F.col("v")
-    user_rows = (
-        table_changes(changes, "user_info")
-        .select(
-            F.col("data_id").alias("user_key"),
-            "change_seq",
-            "arrival_ts",
-            J.text(v, "$.data.gender").alias("gender"),
-        )
-    )
-    salted_users = user_rows.select(
-        "user_key",
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
-        "arrival_ts",
-        F.lit(0).alias("_side"),
-        F.struct("change_seq", "gender").alias("_change"),
-        F.lit(None).cast("long").alias("id"),
-        F.lit(None).cast("long").alias("user_id"),
-    )
+    change = F.struct("change_seq", J.text(F.col("v"), "$.data.gender").alias("gender"))
+    no_id = F.lit(None).cast("long")
+    user_rows = table_changes(changes, "user_info").where("data_id IS NOT NULL").select(
+        F.col("data_id").alias("user_key"), "arrival_ts", F.lit(0).alias("_side"), change.alias("_change"), no_id.alias("id"), no_id.alias("user_id"))
     hdr = headers.select(
-        F.col("user_id").cast("string").alias("user_key"),
-        F.pmod(F.xxhash64("id"), F.lit(salts)).cast("int").alias("_salt"),
-        "arrival_ts",
-        F.lit(1).alias("_side"),
-        F.lit(None).cast("struct<change_seq:bigint,gender:string>").alias("_change"),
-        "id",
-        F.col("user_id").cast("long").alias("user_id"),
-    )
-    line = Window.partitionBy("user_key", "_salt").orderBy("arrival_ts", "_side", "id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    known = salted_users.unionByName(hdr).withColumn("_known", F.max("_change").over(line))
+        F.coalesce(F.col("user_id").cast("string"), F.lit("no user")).alias("user_key"), "arrival_ts", F.lit(1).alias("_side"),
+        F.lit(None).cast("struct<change_seq:bigint,gender:string>").alias("_change"), "id", F.col("user_id").cast("long").alias("user_id"))
+    known = running(
+        user_rows.unionByName(hdr), ["user_key"], F.floor(F.unix_seconds("arrival_ts") / ARRIVAL_RUN_S),
+        [F.col(c) for c in ("arrival_ts", "_side", "id")], F.col("_change"), F.max, F.greatest, "_known")
     return known.where(F.col("_side") == 1).select(
-        "id",
-        "user_id",
-        F.col("_known.gender").alias("user_gender"),
-        F.col("_known.change_seq").alias("user_change_seq"),
-    )
+        "id", "user_id", F.col("_known.gender").alias("user_gender"), F.col("_known.change_seq").alias("user_change_seq"))

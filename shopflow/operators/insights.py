@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import epoch_ms_date, text_date, timestamp_date
+from shopflow.operators.common import running
 from shopflow.operators.logs import RECORD_KEY
 from shopflow.operators.orders import within
-from shopflow.session import materialize
 
 # One window task covers at most an hour of a device's pages, or this span of change numbers of a row.
 VISIT_RUN_MS = 3_600_000
@@ -19,26 +18,6 @@ CHANGE_RUN = 100_000
 AMOUNT_TYPE = "decimal(26,2)"
 
 
-def running(
-    df: DataFrame, keys: list[str], run: Column, order: list[Column], value: Column,
-    total: Callable[[Column], Column], combine: Callable[[Column, Column], Column], name: str,
-) -> DataFrame:
-    """Adds ``name``: ``total`` of ``value`` over the rows of the same ``keys`` up to and including each row.
-
-    ``run`` cuts the order into stretches. Rows are summed up within their
-    stretch and take over one total from the earlier ones, so that a key with
-    very many rows is spread over many tasks. Keys must not be null. The rows
-    are written once, since both steps read them.
-    """
-    rows = materialize(df.withColumn("_run", run), "running")
-    earlier = Window.partitionBy(*keys).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    totals = rows.groupBy(*keys, "_run").agg(total(value).alias("_total")).select(
-        *keys, "_run", total(F.col("_total")).over(earlier).alias("_before"))
-    inside = Window.partitionBy(*keys, "_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = rows.withColumn("_inside", total(value).over(inside)).join(totals, [*keys, "_run"])
-    return joined.withColumn(name, combine(F.col("_before"), F.col("_inside"))).drop("_run", "_before", "_inside")
-
-
 def device_visits(pages: DataFrame) -> DataFrame:
     """One row per visit of a device; a page without a previous page starts one.
 

@@ -40,7 +40,9 @@ def daily_active_devices(spark: SparkSession, base_dir: str, as_of: str = defaul
 
 def dau_stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day: page rows, visit entries and first entries."""
-    return dau.stage_counts(log_pages(spark, base_dir))
+    # Copies are removed from the few columns that are counted.
+    pages = logs.pages(records(spark, base_dir), dedupe=False).select(*logs.RECORD_KEY, "ts", "mid", "last_page_id")
+    return dau.stage_counts(drop_copies(pages))
 
 
 def dau_total(spark: SparkSession, base_dir: str, day: str = defaults.DAY) -> DataFrame:

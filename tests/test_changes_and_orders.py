@@ -119,7 +119,7 @@ def test_as_of_arrival_enrichment(spark):
     ]
     changes = cdc.parse_changes(frame(spark, rows))
     hdr = orders.header_rows(changes).select("id", "user_id", "arrival_ts")
-    got = {r["id"]: (r["user_gender"], r["user_change_seq"]) for r in dims.enrich_user_as_of_arrival(hdr, changes, salts=3).collect()}
+    got = {r["id"]: (r["user_gender"], r["user_change_seq"]) for r in dims.enrich_user_as_of_arrival(hdr, changes).collect()}
     assert got == {100: ("M", 1), 101: ("F", 3), 102: (None, None)}
 
 
@@ -144,7 +144,7 @@ def test_as_of_arrival_with_a_hot_user_matches_brute_force(spark):
         headers.append((oid, str(user), at))
     changes = cdc.parse_changes(frame(spark, rows))
     hdr = orders.header_rows(changes).select("id", "user_id", "arrival_ts")
-    got = {r["id"]: (r["user_gender"], r["user_change_seq"]) for r in dims.enrich_user_as_of_arrival(hdr, changes, salts=5).collect()}
+    got = {r["id"]: (r["user_gender"], r["user_change_seq"]) for r in dims.enrich_user_as_of_arrival(hdr, changes).collect()}
     expected = {}
     for oid, user, at in headers:
         known = [(s, g) for u, s, a, g in changes_seen if u == user and a <= at]

@@ -56,3 +56,9 @@ def test_route_lookup_does_not_shuffle_changes(spark, sf0001):
     plan = plan_text(changes.live_routing(spark, sf0001))
     assert "BroadcastHashJoin" in plan
     assert "wide" not in plan or orders is not None
+
+
+def test_stage_counts_shuffle_few_columns(spark, sf0001):
+    plan = plan_text(daily_actives.dau_stage_counts(spark, sf0001))
+    exchanged = re.findall(r"Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert exchanged and all("brand" not in columns and len(columns.split(", ")) <= 5 for columns in exchanged), exchanged
