@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Words end at the space and at the ASCII controls tab to carriage return only.
 SPACES = r"[\x20\x09-\x0D]+"
+# Rows of the table that tells which documents may take part in a join: 8 MB of bits.
+ID_SLOTS = 1 << 20
 
 
 def split_words(text: Column, gap: str = SPACES) -> Column:
@@ -40,3 +42,33 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, held_ou
     )
     # At most ``max_rows`` pairs of an id and a label, so the texts need not move to meet them.
     return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``frame`` has such a column."""
+    taken = {c.lower() for c in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def split_by_ids(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``documents`` in two parts: those whose doc_id may be among ``ids(doc_id)``, and those where it surely is not.
+
+    Each id sets one of ``64 * ID_SLOTS`` bits by its hash. The bits reach every
+    task as a table of at most ``ID_SLOTS`` rows, so a join that concerns few
+    documents need not move the others. The first part also holds some
+    documents with other ids, and more of them the more ids there are.
+    """
+    slot, bits = unused_name(documents, "id_slot"), unused_name(documents, "id_bits")
+
+    def place(doc_id: Column) -> tuple[Column, Column]:
+        number = F.xxhash64(doc_id.cast("long"))
+        return F.pmod(F.shiftright(number, 6), F.lit(ID_SLOTS)), F.pmod(number, F.lit(64)).cast("int")
+
+    at, bit = place(F.col("doc_id"))
+    taken = ids.where("doc_id is not null").select(at.alias(slot), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"))
+    table = taken.groupBy(slot).agg(F.bit_or("bit").alias(bits))
+    marked = documents.join(F.broadcast(table), at == F.col(slot), "left")
+    there = F.coalesce(F.call_function("getbit", F.col(bits), bit) == 1, F.lit(False))
+    return marked.where(there).drop(slot, bits), marked.where(~there).drop(slot, bits)

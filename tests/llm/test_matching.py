@@ -124,7 +124,7 @@ def test_edit_distance(a, b, limit):
 
 def near(a: str, b: str) -> bool:
     x, y = a.split(), b.split()
-    return distance(x, y) <= min(len(x), len(y)) // 12 or distance(a, b) <= 1
+    return distance(x, y) <= min(min(len(x), len(y)) // 12, 5) or distance(a, b) <= 1
 
 
 @given(st.lists(st.sampled_from(["a", "bc", "é", "the"]), min_size=8, max_size=60), st.randoms(use_true_random=False))
@@ -138,7 +138,34 @@ def test_near_lines_share_a_key(words, rng):
         changed = changed.strip()
         assert line_dedup.are_near(line.encode(), changed.encode()) == near(line, changed)
         if near(line, changed) and len(changed.split()) >= line_dedup.MIN_WORDS:
-            assert set(line_dedup.line_keys(line.encode().split())) & set(line_dedup.line_keys(changed.encode().split()))
+            assert set(line_dedup.line_keys(line.encode())) & set(line_dedup.line_keys(changed.encode()))
+
+
+def test_near_lines_of_any_length_share_a_key():
+    rng = random.Random(8)
+    for _ in range(20_000):
+        words = [f"w{rng.randrange(9)}" for _ in range(rng.randrange(12, 140))]
+        other = list(words)
+        for _ in range(min(len(words) // 12, 5)):
+            at = rng.randrange(len(other))
+            other[at:at + rng.randrange(2)] = rng.choice([[], ["new"]])
+        if distance_allowed(words, other):
+            a, b = (set(line_dedup.line_keys(" ".join(x).encode())) for x in (words, other))
+            assert a & b, (words, other)
+
+
+def distance_allowed(words: list[str], other: list[str]) -> bool:
+    return line_dedup.within_edits(words, other, min(min(len(words), len(other)) // 12, 5))
+
+
+def test_other_columns_stay(spark):
+    line = "one line of more than eight words that two documents share"
+    rows = [(1, line, 7, 8, None), (2, f"{line}\nnew", 9, None, "x"), (None, line, 1, 1, "y"), (3, line + " end" * 300_000, 0, 0, "z")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, _id int, gone_id int, Id_Slot string")
+    out = line_dedup.drop_repeated_lines(frame)
+    assert out.columns == [*frame.columns, "n_dropped"]
+    found = {r.doc_id: tuple(r) for r in out.collect()}
+    assert found == {1: (*rows[0], 0), 2: (2, "new", 9, None, "x", 1), None: (*rows[2], 0), 3: (*rows[3], 0)}
 
 
 def test_longer_lines_may_differ_in_more(spark):
