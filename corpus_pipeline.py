@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import decontamination, line_dedup, mixing, quality_model, simhash
+from shopflow.llm.text import unused_name
 from shopflow.session import materialize
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but for those whose id is in ``dropped(doc_id)``."""
-    return docs.join(dropped.select(F.col("doc_id").alias("_gone")), F.col("doc_id") == F.col("_gone"), "left_anti")
+    gone = unused_name(docs, "gone_id")
+    return docs.join(dropped.select(F.col("doc_id").alias(gone)), F.col("doc_id") == F.col(gone), "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
