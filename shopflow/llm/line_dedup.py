@@ -29,7 +29,7 @@ UNSPACED = re.compile(rb"\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|[\xe3-\xe9]|\xf
 # Shortest lines, in words, of each layout of segments.
 LAYOUTS = (12, 16, 24, 36, 48, 60)
 # Lines of one comparison tile; longer groups are compared tile by tile in different tasks.
-TILE_LINES = 500
+TILE_LINES = 2000
 
 
 def words_of(line: bytes) -> list[bytes]:
@@ -198,12 +198,12 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     line = F.xxhash64("name").alias("line")
     meeting = _meeting_lines(lines.where("keys is not null").select(F.explode("keys").alias("key"), line))
     places = found.select(line, F.col("first.doc_id").alias("doc_id"), F.col("first.at").alias("at"))
-    wanted = materialize(meeting.join(places, "line").select("unit", "doc_id", "at"), "meeting_lines")
+    wanted = materialize(meeting.join(places, "line").select("unit", "side", "doc_id", "at"), "meeting_lines")
     return copies.union(_later_neighbours(documents, wanted)).distinct()
 
 
 def _meeting_lines(keys: DataFrame) -> DataFrame:
-    """``unit, line`` of lines that share a key; a unit is a set of at most two tiles of lines to compare.
+    """``unit, side, line`` of lines that share a key; a unit is a tile of lines to compare, or two tiles, one on each ``side``.
 
     Near lines share most of their keys, so equal sets are kept once.
     """
@@ -214,52 +214,59 @@ def _meeting_lines(keys: DataFrame) -> DataFrame:
     tiles = F.ceil(F.col("lines") / TILE_LINES)
     tiled = numbered.where("lines > 1").withColumn("tile", F.floor((F.col("number") - 1) / TILE_LINES)).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
+    member = F.struct((F.col("tile") > F.col("other")).alias("side"), "line")
     units = tiled.groupBy("key", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b")).agg(
-        F.array_sort(F.collect_set("line")).alias("set"))
+        F.array_sort(F.collect_set(member)).alias("set"))
     sets = units.groupBy(F.xxhash64("set").alias("unit")).agg(F.any_value("set").alias("set"))
-    return sets.select("unit", F.explode("set").alias("line"))
+    return sets.select("unit", F.inline("set"))
 
 
 def _later_neighbours(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Lines of ``wanted(unit, doc_id, at)`` with a near earlier line in the same unit."""
-    by_document = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("unit", "at")).alias("places"))
+    """Lines of ``wanted(unit, side, doc_id, at)`` with a near earlier line in the same unit."""
+    by_document = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("unit", "side", "at")).alias("places"))
     holding, _ = split_by_ids(documents.select("doc_id", "text"), wanted.select("doc_id"))
     read = holding.join(by_document.hint("shuffle_hash"), F.col("doc_id") == F.col("id"))
     split = read.select("doc_id", F.split("text", "\n").alias("lines"), "places")
     units = split.select("doc_id", F.inline(F.transform("places", lambda p: F.struct(
-        p["unit"].alias("unit"), p["at"].alias("at"), F.get(F.col("lines"), p["at"]).cast("binary").alias("line")))))
+        p["unit"].alias("unit"), p["side"].alias("side"), p["at"].alias("at"), F.get(F.col("lines"), p["at"]).cast("binary").alias("line")))))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             yield from zip(*[c.to_pylist() for c in batch.columns])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        later = []
+        later: set[tuple[int, int]] = set()
         for _, unit in groupby(rows(batches), itemgetter(0)):
             # Rows that repeat a doc_id may lack a line that the others have.
-            later += _later([((doc_id, at), line.strip()) for _, doc_id, at, line in unit if line is not None])
-            if len(later) >= 10_000:
+            _find_later([((doc_id, at), side, line.strip()) for _, doc_id, at, side, line in unit if line is not None], later)
+            if len(later) >= 1_000_000:
                 yield batch_of(later)
-                later = []
+                later.clear()
         yield batch_of(later)
 
-    def batch_of(places: list[tuple[int, int]]) -> pa.RecordBatch:
+    def batch_of(places: set[tuple[int, int]]) -> pa.RecordBatch:
         ids, ats = zip(*places) if places else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(ats, pa.int32())], ["doc_id", "at"])
 
-    ordered = units.select("unit", "doc_id", "at", "line").repartition("unit").sortWithinPartitions("unit", "doc_id", "at")
+    ordered = units.select("unit", "doc_id", "at", "side", "line").repartition("unit").sortWithinPartitions("unit", "doc_id", "at")
     return ordered.mapInArrow(run, "doc_id long, at int")
 
 
-def _later(lines: list[tuple[tuple[int, int], bytes]]) -> list[tuple[int, int]]:
-    """Places of the lines that are near to an earlier one; sketches rule out most others at once."""
-    bits = np.array([sketch(words_of(line)) for _, line in lines], dtype=np.uint64)
-    found = []
-    for n, (place, line) in enumerate(lines):
-        alike = np.flatnonzero(np.bitwise_count(bits[:n] ^ bits[n]) <= 2 * MAX_EDITS)
-        if any(lines[k][0] != place and are_near(line, lines[k][1]) for k in alike.tolist()):
-            found.append(place)
-    return found
+def _find_later(lines: list[tuple[tuple[int, int], bool, bytes]], later: set[tuple[int, int]]) -> None:
+    """Adds to ``later`` the places of lines near to an earlier one, on the other side where there are two.
+
+    Lines already in ``later`` are not looked up again. Sketches rule out most others at once.
+    """
+    bits = np.array([sketch(words_of(line)) for *_, line in lines], dtype=np.uint64)
+    sides = np.array([side for _, side, _ in lines], dtype=bool)
+    two_sides = sides.any() and not sides.all()
+    for n, (place, side, line) in enumerate(lines):
+        if place not in later:
+            alike = np.bitwise_count(bits[:n] ^ bits[n]) <= 2 * MAX_EDITS
+            if two_sides:
+                alike &= sides[:n] != side
+            if any(lines[k][0] != place and are_near(line, lines[k][2]) for k in np.flatnonzero(alike).tolist()):
+                later.add(place)
 
 
 def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
