@@ -54,7 +54,8 @@ def find_windows(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     word for word. Shingles ignore case in all alphabets, which can only add
     lookups; the comparison itself lowers A to Z alone. Null and empty texts
     have no words, null item ids name no item, and repeated rows return
-    repeated rows.
+    repeated rows. Rows that repeat a doc_id, or have none, look up the
+    windows of all of them and are each judged by their own text.
     """
     items = materialize(benchmark_windows(benchmark), "windows")
     windows = items.select("window", "words").distinct()
@@ -79,7 +80,7 @@ def find_windows(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     lookups = found.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("start", "length", "window")).alias("lookups"))
 
     text = documents.select("doc_id", F.explode(F.array(split_words(F.col("text"), GAP))).alias("words"))
-    joined = text.join(lookups.hint("shuffle_hash"), F.col("doc_id") == F.col("id"), "left")
+    joined = text.join(lookups.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id")), "left")
     real = F.filter("lookups", lambda c: (c["start"] + c["length"] <= F.size("words")) & (
         _lower(F.array_join(F.slice(F.col("words"), c["start"] + 1, c["length"]), " ")) == c["window"]))
     checked = joined.select("doc_id", F.size("words").cast("long").alias("n_words"), F.explode(F.array(F.coalesce(real, F.array().cast(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ FURNITURE = {
     "cookie", "notice", "promo", "share", "social", "related", "breadcrumb", "breadcrumbs", "subscribe", "newsletter", "sponsor", "button", "dialog",
 }
 MAIN = {"article", "main", "content", "post", "entry", "story", "body-text"}
+# Words from which a block counts as running text, where no name tells the main text.
+RUNNING_WORDS = 12
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 64, 32, 12
 MAX_TRAINING_PAGES = 300
@@ -87,9 +90,9 @@ def features(found: list[Block]) -> np.ndarray:
         for depth, name in enumerate(reversed(names)):
             row[_slot(name, PATH_SIZE)] += 1 / (1 + 0.2 * depth)
         words = text.split(" ")
-        for word in words[:50]:
+        for word in words:
             row[PATH_SIZE + _slot(word.lower(), WORD_SIZE)] += 1
-        row[PATH_SIZE:-2] *= 0.3 / min(len(words), 50)
+        row[PATH_SIZE:-2] *= 0.3 / len(words)
         row[-2:] = np.log1p(len(words)) / 4, 1
     return rows
 
@@ -103,6 +106,28 @@ def is_main(names: tuple[str, ...]) -> bool:
     return not FURNITURE.intersection(names) and bool(MAIN.intersection(names))
 
 
+def main_blocks(found: list[Block], pages_with: Counter) -> np.ndarray:
+    """Training labels of a page's blocks.
+
+    Where no name marks the main text, it is the element that holds most words
+    of running text. ``pages_with`` counts the training pages that hold a
+    text: furniture repeats from page to page, main text does not.
+    """
+    named = np.array([is_main(names) for _, names in found])
+    if named.any():
+        return named
+    own = [not FURNITURE.intersection(names) and pages_with[text] < 2 for text, names in found]
+    words: Counter = Counter()
+    for (text, names), fits in zip(found, own):
+        size = text.count(" ") + 1
+        if fits and size >= RUNNING_WORDS:
+            words[names[:-1]] += size
+    if not words:
+        return named
+    element = words.most_common(1)[0][0]
+    return np.array([fits and names[:len(element)] == element for (_, names), fits in zip(found, own)])
+
+
 class BlockLabeller:
     """A bidirectional LSTM over a page's blocks, with one probability of being main text per block."""
 
@@ -200,7 +225,7 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_labeller(pages: list[str]) -> BlockLabeller:
-    """A labeller taught by pages whose tags say what is main text.
+    """A labeller taught by pages whose names, or running text, say what is main text.
 
     Each page is also shown with its furniture and main-text names exchanged
     for others of the same kind, so that the labeller knows layouts that the
@@ -213,10 +238,12 @@ def train_labeller(pages: list[str]) -> BlockLabeller:
         return tuple(swap.get(n, n) for n in names)
 
     found = [b for b in map(blocks, pages) if b]
-    shown = [(features(b), np.array([is_main(n) for _, n in b])) for b in found]
-    for b in found:
+    pages_with = Counter(text for b in found for text in {t for t, _ in b})
+    labels = [main_blocks(b, pages_with) for b in found]
+    shown = [(features(b), y) for b, y in zip(found, labels)]
+    for b, y in zip(found, labels):
         swap = {n: furniture[rng.integers(len(furniture))] for n in furniture} | {n: main[rng.integers(len(main))] for n in main}
-        shown.append((features([(t, renamed(n)) for t, n in b]), np.array([is_main(n) for _, n in b])))
+        shown.append((features([(t, renamed(n)) for t, n in b]), y))
     labeller = BlockLabeller()
     return labeller.fit([x for x, _ in shown], [y for _, y in shown]) if shown else labeller
 

@@ -86,17 +86,19 @@ def schedule(targets: DataFrame) -> DataFrame:
 def mix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The mix, and every document with its size and its source's target.
 
-    The first frame holds ``slot, rank, source, doc_id, first_word, end_word``:
+    The first frame holds ``slot, rank, source, doc_id, row, first_word, end_word``:
     in slot order, the stretches of documents to read. Each source is one
     shuffled stream of its documents' words, cut into blocks of
     ``BLOCK_WORDS``, and its r-th slot takes its r-th block; a second pass
     follows where the target asks for it. A source's last blocks have no slot
     where rounding gave it a few slots too few; they come after all others.
-    The second frame holds ``doc_id, source, size, source_size, target``.
+    The second frame holds ``doc_id, row, source, size, source_size, target``;
+    ``row`` tells rows apart that repeat a doc_id.
     Null texts have no words; a null source is a source; repeated rows are
     documents of their own.
     """
-    sized = materialize(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
+    sized = documents.select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    sized = materialize(sized.withColumn("row", F.monotonically_increasing_id()), "sizes")
     targets = materialize(source_targets(sized), "targets")
     t = targets.withColumnRenamed("source", "name")
     known = sized.join(t, F.col("source").eqNullSafe(F.col("name"))).drop("name")
@@ -104,7 +106,7 @@ def mix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     runs = known.withColumn("ring", ring).withColumn(
         "run", F.floor(F.col("ring") * F.ceil(F.col("documents") / RUN_ROWS) / RING)
     )
-    streams = _with_start(runs, ["ring", "doc_id", "size"], "size", "start")
+    streams = _with_start(runs, ["ring", "doc_id", "size", "row"], "size", "start")
     quota = F.floor(F.col("target") + 0.5)
     passes = streams.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1))))
     begin = F.col("pass") * F.col("source_size") + F.col("start")
@@ -112,24 +114,24 @@ def mix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     blocks = F.sequence(F.floor(F.col("begin") / BLOCK_WORDS), F.floor((F.col("end") - 1) / BLOCK_WORDS))
     cut = read.withColumn("rank", F.explode(blocks))
     pieces = cut.select(
-        "number", "rank", "source", "doc_id",
+        "number", "rank", "source", "doc_id", "row",
         (F.greatest("begin", F.col("rank") * BLOCK_WORDS) - F.col("begin")).alias("first_word"),
         (F.least("end", (F.col("rank") + 1) * BLOCK_WORDS) - F.col("begin")).alias("end_word"),
     )
     mixed = pieces.join(schedule(targets), ["number", "rank"], "left").drop("number")
-    return mixed, known.select("doc_id", "source", "size", "source_size", "target")
+    return mixed, known.select("doc_id", "row", "source", "size", "source_size", "target")
 
 
 def words_taken(documents: DataFrame) -> DataFrame:
     """Per document: its size, its source's size and target, and the words of it that the mix takes.
 
     ``first_slot`` is where the mix first reads the document, null if nowhere
-    or only after all numbered slots. Rows repeating a doc_id share its total.
+    or only after all numbered slots. Rows that repeat a doc_id each have their own total.
     """
     mixed, known = mix(documents)
-    taken = mixed.groupBy(F.col("doc_id").alias("id")).agg(
+    taken = mixed.groupBy("row").agg(
         F.sum(F.col("end_word") - F.col("first_word")).alias("taken"), F.min("slot").alias("first_slot")
     )
-    return known.join(taken, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+    return known.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"
     )

@@ -33,7 +33,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, held_ou
     """``doc_id, text, label`` of at most ``max_rows`` labelled documents outside the held-out fold.
 
     The rows are those with the smallest id hashes, so reruns agree. Ids and
-    labels are picked first; texts are then read for the picked ids only.
+    labels are picked first; texts are then read for the picked ids only. Of
+    rows that repeat an id, the last text in order is taken.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out)
     picked = (
@@ -41,7 +42,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, held_ou
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     )
     # At most ``max_rows`` pairs of an id and a label, so the texts need not move to meet them.
-    return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    return texts.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label"))
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

@@ -28,12 +28,17 @@ RIDGE, RATE = 0.00001, 0.3
 
 def term_ids(text: str | None) -> np.ndarray:
     """Hashed ids of a text's distinct lower-case words, and of the beginnings (marked ``*``) of its longer words."""
-    words = set(_WORD.findall((text or "").lower()))
+    text = (text or "").lower()
+    words = set(_WORD.findall(text))
     words |= {w[:PATTERN_LETTERS] + "*" for w in words if len(w) > PATTERN_LETTERS}
+    if not text.isascii():
+        words |= set(_UNSPACED.findall(text))
     return np.unique(np.fromiter((zlib.crc32(w.encode()) & (TERMS - 1) for w in words), dtype=np.int32, count=len(words)))
 
 
-_WORD = re.compile(r"[^\W\d_]{3,}")
+# Words, and pairs of neighbouring characters in scripts that set no spaces between words.
+_WORD = re.compile(r"(?:(?![\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff])[^\W\d_]){3,}")
+_UNSPACED = re.compile(r"(?=([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]{2}))")
 
 
 class Terms:
@@ -119,8 +124,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_training_rows: i
     held-out fold) only pick the voters. The label model then judges the
     sampled texts by their votes, and a linear classifier over hashed terms
     learns those judgements and scores every whole text. Null and empty texts
-    have no terms and get the classifier's base score. Without any voter the
-    score is 0 throughout. Repeated rows return repeated rows.
+    have no terms and get the classifier's base score. Without any voter, as
+    with labels of one kind only, the score is the share of toxic labels
+    throughout, or 0 without labels. Repeated rows return repeated rows.
     """
     held_out = in_fold(F.col("doc_id"), FOLDS, HELD_OUT_FOLD)
     texts = labelled_sample(documents, labels, "toxic", held_out, max_training_rows)
@@ -136,7 +142,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_training_rows: i
     ids = sample["ids"].combine_chunks()
     terms = Terms(ids.flatten().to_numpy(), np.repeat(np.arange(len(ids)), ids.value_lengths().to_numpy()), len(ids))
     voters = find_voters(terms, toxic)
-    weights, base = np.zeros(TERMS), -np.inf
+    with np.errstate(divide="ignore"):
+        share = toxic.mean() if len(toxic) else 0.0
+        weights, base = np.zeros(TERMS), float(np.log(share) - np.log1p(-share))
     if len(voters):
         place = np.full(TERMS, -1)
         place[voters] = np.arange(len(voters))

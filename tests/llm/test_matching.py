@@ -103,6 +103,10 @@ def test_benchmark_windows_match_brute_force(spark):
         assert (r.n_words, r.n_hit, r.n_items) == (n, hit, len(names)), (i, text)
         assert r.items_sha256 == hashlib.sha256(",".join(names).encode()).hexdigest()
         assert r.contaminated == (hit > 0 and 20 * hit >= n)
+    twice = spark.createDataFrame([(i, t) for i in (None, 7) for t in (texts[0], next(iter(items.values())), "clean words")], "doc_id long, text string")
+    for r in decontamination.find_windows(twice, bench).collect():
+        assert (r.n_words, r.n_hit) in {slow_windows(t, items)[:2] for _, t in twice.collect()}
+    assert decontamination.find_windows(twice, bench).where("n_hit > 0").groupBy("doc_id").count().count() == 2
     none = decontamination.find_windows(documents(spark, texts[:2]), bench.where("false"))
     assert none.where("contaminated").count() == 0 and none.count() == 6
     assert decontamination.find_windows(empty(spark), bench).count() == 0

@@ -45,6 +45,14 @@ def test_toxicity_learns_held_out_labels(spark):
     assert scored.where("doc_id >= 9000 and predicted = 1").count() == 0
     assert toxicity.score_toxicity(documents(spark, texts), labels.where("false")).where("score > 0").count() == 0
     assert toxicity.score_toxicity(empty(spark), labels).count() == 0
+    alike = toxicity.score_toxicity(documents(spark, texts), labels.where("toxic = 1"))
+    assert alike.select("predicted").distinct().collect() == [(1,)]
+
+
+def test_terms_of_scripts_without_spaces():
+    # Made-up sentences that share a word of two characters.
+    shared = set(toxicity.term_ids("他真是笨蛋吗")) & set(toxicity.term_ids("这个笨蛋"))
+    assert len(shared) == 1 and not shared & set(toxicity.term_ids("他真是好人吗"))
 
 
 def test_counts_and_votes(spark):
@@ -101,6 +109,12 @@ def test_mix_meets_targets_and_repeats(spark, monkeypatch):
     assert mixing.words_taken(empty(spark)).count() == 0
 
 
+def test_mix_counts_repeated_ids_apart(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = mixing.words_taken(spark.createDataFrame([(i, text, "a") for i in (1, 1, None, None)], "doc_id long, text string, source string")).collect()
+    assert len(rows) == 4 and all(r.size == 10 and r.taken <= 20 for r in rows) and sum(r.taken for r in rows) == 60
+
+
 def test_schedule_stays_close_to_the_shares(spark):
     targets = spark.createDataFrame([(1, 500_000.0), (2, 300_000.0), (3, 200_000.0), (4, 0.0)], "number int, target double")
     slots = mixing.schedule(targets).orderBy("slot").collect()
@@ -133,6 +147,18 @@ def test_page_text(spark):
     assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_page_text_of_unnamed_layouts(spark):
+    rng = random.Random(9)
+    pages = []
+    for i in range(80):
+        title, paragraphs = prose(rng, 4), [prose(rng, rng.randrange(15, 90)) for _ in range(4)]
+        top, end = "<div class=x1><div>Start</div><div>Shop</div></div>", "<div class=x9><div>Terms of this site</div></div>"
+        pages.append((i, "u", f"<body>{top}<div class=x5><div class=t>{title}</div>" + "".join(f"<p>{p}</p>" for p in paragraphs) + f"</div>{end}</body>", " ".join([title, *paragraphs])))
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string, wanted string")).collect()
+    right = sum(r.text == pages[r.page_id][3] for r in found)
+    assert right >= 0.95 * len(pages)
+
+
 def test_licence_statements(spark):
     rng = random.Random(6)
     letters = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(20)) for _ in range(150)]
