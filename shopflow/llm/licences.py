@@ -15,50 +15,91 @@ from shopflow.session import materialize
 
 # Usual wordings by licence family. They are both the positive training texts and the templates that confirm a prediction.
 TEMPLATES = {
+    "agpl": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+        "Released under the AGPL, version 3 or later.",
+        "SPDX-License-Identifier: AGPL-3.0",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "This project is distributed under the Apache 2.0 license.",
+        "Apache License Version 2.0, January 2004",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "bsd": [
         "This software is released under the 3-clause BSD license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "cc-by": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
-        "Licensed under CC BY-SA 4.0.",
+        "SPDX-License-Identifier: CC-BY-4.0",
     ],
     "cc-by-nc": [
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
+    ],
+    "cc-by-sa": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
         "Released under the GPL, version 2 or later.",
+        "SPDX-License-Identifier: GPL-2.0",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+    ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "lgpl": [
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "Released under the LGPL, version 2.1 or later.",
+        "SPDX-License-Identifier: LGPL-2.1",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
     ],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
         "Licensed under the MIT license.",
+        "The MIT License (MIT)",
+        "MIT License",
+        "SPDX-License-Identifier: MIT",
     ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
     "reserved": ["All rights reserved.", "Copyright, all rights reserved."],
+    "unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: Unlicense",
+    ],
 }
 UNKNOWN = "unknown"
 FEATURES = 1 << 12
-# Corpus paragraphs that teach the unknown class, and those that set the threshold.
+# Corpus paragraphs that teach the unknown class.
 MAX_NEGATIVES = 4_000
-# Share of ordinary paragraphs that may pass the threshold before templates are compared.
-FALSE_SHARE = 0.001
+# Share of ordinary paragraphs that may pass the threshold before templates are compared, and how finely it is found.
+FALSE_SHARE, PERCENTILE_STEPS = 0.001, 100_000
+# Characters from which a word pair of a template tells a licence from ordinary text; "under the" has fewer.
+TELLING_LENGTH = 10
 # Words around a statement that training adds, since paragraphs hold more than the statement.
 PADDING = 6
-# Share of a template's word pairs that a paragraph must hold.
-MIN_OVERLAP = 0.75
+# Share of a template's word pairs that a paragraph must hold, and below which it counts as ordinary text.
+MIN_OVERLAP, ORDINARY_OVERLAP = 0.75, 0.5
 RIDGE = 0.001
 
 
@@ -124,60 +165,62 @@ def _templates(spark: SparkSession) -> DataFrame:
 def scan_licences(documents: DataFrame, max_negatives: int = MAX_NEGATIVES) -> DataFrame:
     """``doc_id, at, line, family, probability, overlap`` of every licence statement.
 
-    A logistic regression over hashed words and word pairs gives each
-    paragraph a family or ``unknown``. It learns from the templates, alone and
-    set between corpus words, and from at most ``max_negatives`` corpus
-    paragraphs without any template word pair of three or more letters each.
-    The threshold is set so that at most ``FALSE_SHARE`` of another such sample
-    would pass. A prediction counts when the paragraph also holds most word
-    pairs of one of the family's templates. Statements that run over several
-    lines are found in the whole paragraph, of which the classifier sees the
-    template words only; ``at`` is then its first line and ``line`` all of it.
-    Null and empty texts have no
-    paragraphs; repeated rows return repeated rows.
+    A logistic regression over hashed words and word pairs, of which only
+    those of the templates count, gives each paragraph a family or
+    ``unknown``. It learns from the templates, alone and set between corpus
+    words, and from at most ``max_negatives`` corpus paragraphs without a
+    telling word pair of any template. Predictions are confirmed by
+    comparison: a paragraph must hold ``MIN_OVERLAP`` of the word pairs of one
+    of the family's templates. Those that hold less than ``ORDINARY_OVERLAP``
+    are ordinary text, and the threshold is set so that at most
+    ``FALSE_SHARE`` of them, over all documents, lie above it.
+    Statements that run over several lines are found in the whole paragraph;
+    ``at`` is then its first line and ``line`` all of it. Null and empty texts
+    have no paragraphs; repeated rows return repeated rows.
     """
     spark = documents.sparkSession
     templates = _templates(spark)
     known = sorted(templates.select(F.explode(grams_of(F.col("words"))).alias("g")).agg(F.collect_set("g")).first()[0])
-    pairs = F.array(*[F.lit(g) for g in known if " " in g])
+    telling = F.array(*[F.lit(g) for g in known if " " in g and len(g) >= TELLING_LENGTH])
+
+    def seen(words: Column) -> Column:
+        return F.array_intersect(grams_of(words), F.array(*[F.lit(g) for g in known]))
 
-    lines = documents.where("text is not null").select("doc_id", F.split("text", "\n").alias("lines"))
+    # Lines of about as many documents as needed leave their tasks, however many there are.
+    share = min(1.0, 2 * max_negatives / max(documents.count(), 1))
+    drawn = documents.where((F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) <= int(share * (1 << 31))) & F.col("text").isNotNull())
+    lines = drawn.select("doc_id", F.split("text", "\n").alias("lines"))
     one = F.get("lines", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.size("lines")).cast("int"))
-    drawn = lines.select("doc_id", one.alias("line")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * max_negatives)
-    plain = drawn.select("doc_id", F.slice(words_of(F.col("line")), 1, 200).alias("words")).where(~F.arrays_overlap(grams_of(F.col("words")), pairs))
-    plain = materialize(plain.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(2))), "paragraphs")
+    words = lines.select("doc_id", F.explode(F.array(words_of(one))).alias("words"))
+    plain = words.select("doc_id", F.slice("words", 1, PADDING).alias("before"), seen(F.col("words")).alias("grams")).where(~F.arrays_overlap("grams", telling))
+    plain = materialize(plain.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_negatives), "paragraphs")
 
     families = [UNKNOWN, *sorted(TEMPLATES)]
     number = F.array_position(F.array(*[F.lit(f) for f in families]), F.col("family")) - 1
-    around = plain.where("half = 0").orderBy("doc_id").limit(40).select(F.slice("words", 1, PADDING).alias("before"))
+    around = plain.orderBy("doc_id").limit(40).select("before")
     set_in = templates.join(F.broadcast(around.withColumn("family2", F.explode(F.array(*[F.lit(f) for f in TEMPLATES])))), F.col("family") == F.col("family2"))
     positive = templates.select("family", "words").union(set_in.select("family", F.concat("before", "words"))).union(
         set_in.select("family", F.concat("before", "words", "before")))
-    taught = positive.select(number.cast("double").alias("y"), F.lit(1.0).alias("weight"), grams_of(F.col("words")).alias("grams")).union(
-        plain.where("half = 0").select(F.lit(0.0), F.lit(1.0), grams_of(F.col("words"))))
+    taught = positive.select(number.cast("double").alias("y"), seen(F.col("words")).alias("grams")).union(plain.select(F.lit(0.0), "grams"))
     hashing = HashingTF(inputCol="grams", outputCol="x", numFeatures=FEATURES, binary=True)
     # The written rows are bounded, so one task reads them; more would only slow the many short training steps.
     rows = hashing.transform(materialize(taught, "licence_training").coalesce(1))
-    model = LogisticRegression(featuresCol="x", labelCol="y", weightCol="weight", family="multinomial", regParam=RIDGE, maxIter=30, standardization=False).fit(rows)
-
-    def classify(frame: DataFrame) -> DataFrame:
-        scored = model.transform(hashing.transform(frame)).drop("x", "rawPrediction", "prediction")
-        chances = F.slice(vector_to_array("probability"), 2, len(families) - 1)
-        return scored.withColumn("chances", chances).withColumn("probability", F.array_max("chances"))
-
-    others = classify(plain.where("half = 1").select(grams_of(F.col("words")).alias("grams")))
-    threshold = others.agg(F.percentile("probability", F.lit(1 - FALSE_SHARE))).first()[0] or 0.0
+    model = LogisticRegression(featuresCol="x", labelCol="y", family="multinomial", regParam=RIDGE, maxIter=30, standardization=False).fit(rows)
 
-    grams = grams_of(F.col("words"))
-    seen = F.when(F.col("span") == 1, grams).otherwise(F.array_intersect(grams, F.array(*[F.lit(g) for g in known])))
-    found = paragraphs(documents).select("row", "doc_id", "at", "span", "line", F.explode(F.array(seen)).alias("grams"))
-    named = classify(found).where(F.col("probability") > threshold).withColumn(
+    found = paragraphs(documents).select("row", "doc_id", "at", "span", "line", F.explode(F.array(seen(F.col("words")))).alias("grams"))
+    scored = model.transform(hashing.transform(found))
+    chances = F.slice(vector_to_array("probability"), 2, len(families) - 1)
+    scored = scored.withColumn("chances", chances).withColumn("probability", F.array_max("chances")).withColumn(
         "family", F.get(F.array(*[F.lit(f) for f in families[1:]]), F.array_position("chances", F.col("probability")).cast("int") - 1))
     pairs_of = templates.select("family", F.filter(grams_of(F.col("words")), lambda g: g.contains(" ")).alias("pairs"))
     wordings = F.broadcast(pairs_of.groupBy("family").agg(F.collect_list("pairs").alias("wordings")))
     overlap = F.array_max(F.transform("wordings", lambda p: F.size(F.array_intersect(p, F.col("grams"))) / F.size(p)))
-    stated = materialize(named.join(wordings, "family").withColumn("overlap", overlap).where(F.col("overlap") >= MIN_OVERLAP).select(
-        "row", "doc_id", "at", "span", "line", "family", "probability", "overlap"), "licence_statements")
+    compared = scored.join(wordings, "family").withColumn("overlap", overlap).where(~F.col("overlap").between(ORDINARY_OVERLAP, MIN_OVERLAP - 1e-9))
+    # Only the text of statements is needed again.
+    line = F.when(F.col("overlap") >= MIN_OVERLAP, F.col("line")).alias("line")
+    compared = materialize(compared.select("row", "doc_id", "at", "span", line, "family", "probability", "overlap"), "licence_scores")
+    others = compared.where("line is null").agg(F.percentile_approx("probability", 1 - FALSE_SHARE, PERCENTILE_STEPS))
+    stated = compared.where(F.col("line").isNotNull() & (F.col("probability") > (others.first()[0] or 0.0)))
     # A paragraph adds nothing where one of its lines states the same licence alone.
     alone = stated.where("span = 1").select(F.col("row").alias("_row"), F.col("family").alias("_family"), F.col("at").alias("_at"))
     inside = (F.col("row") == F.col("_row")) & (F.col("family") == F.col("_family")) & F.col("_at").between(F.col("at"), F.col("at") + F.col("span") - 1)

@@ -169,6 +169,23 @@ def test_licence_statements(spark):
     assert licences.scan_licences(empty(spark)).count() == 0
 
 
+def test_licence_families(spark):
+    rng = random.Random(10)
+    letters = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(20)) for _ in range(150)]
+    # Usual wordings, most of them not among the templates.
+    lines = {
+        "SPDX-License-Identifier: MIT": "mit", "MIT License": "mit", "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published": "lgpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published": "agpl",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published": "gpl",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "The general public was free to use the library under the terms of the contract.": None,
+    }
+    found = {r.doc_id - 150: r.family for r in licences.scan_licences(documents(spark, letters + list(lines))).collect()}
+    assert [found.get(i) for i in range(len(lines))] == list(lines.values())
+
+
 def test_wrapped_licence_notices(spark):
     rng = random.Random(7)
     notices = {
