@@ -11,6 +11,10 @@ from shopflow.session import materialize
 MARKS = r"^(?:[ \t]*>)+"
 # Messages that one search window covers; longer histories of one passage pass on only their latest message.
 RUN_MESSAGES = 10_000
+# How a quote finds what it quotes, best first: the passage with what it answered, the passage alone, one of its lines.
+IN_CONTEXT, WHOLE, LINE = range(3)
+# Characters from which a single line is telling enough to be looked up.
+LINE_LENGTH = 12
 
 
 def _level(line: Column) -> Column:
@@ -36,31 +40,49 @@ def normalised(passage: Column) -> Column:
     return F.when(plain.rlike(r"[\p{L}\p{N}]"), F.sha2(plain, 256))
 
 
+def search_keys(parts: Column) -> Column:
+    """``level, kind, hash`` of everything by which the ``passages`` of a message may be found or find their source."""
+    hashed = F.transform(parts, lambda p: F.struct(p["level"].alias("level"), normalised(p["passage"]).alias("hash"), F.transform(
+        F.filter(F.split(p["passage"], "\n"), lambda x: F.length(F.trim(x)) >= LINE_LENGTH), normalised).alias("lines")))
+
+    def key(p: Column, kind: int, value: Column) -> Column:
+        return F.struct(p["level"].alias("level"), F.lit(kind).alias("kind"), value.alias("hash"))
+
+    def keys_of(p: Column) -> Column:
+        answered = F.get(F.filter(hashed, lambda q: q["level"] == p["level"] + 1), F.lit(0))["hash"]
+        both = F.when(p["hash"].isNotNull() & answered.isNotNull(), F.concat(p["hash"], answered))
+        return F.concat(F.array(key(p, IN_CONTEXT, both), key(p, WHOLE, p["hash"])), F.transform(p["lines"], lambda x: key(p, LINE, x)))
+
+    return F.array_distinct(F.filter(F.flatten(F.transform(hashed, keys_of)), lambda k: k["hash"].isNotNull()))
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """``message_id, role, text, parent_id`` for messages with ``message_id, role, text``.
 
-    Ids grow with time. ``text`` loses its quotes; the parent is the latest
-    earlier message whose own words are the quoted passage of the lowest level
-    that any message wrote. Each passage's messages are searched in id order
-    in bounded runs, with only the latest message handed from run to run, so
-    a passage that very many messages share is spread over many tasks.
+    Ids grow with time. ``text`` loses its quotes. The parent is an earlier
+    message whose own words are quoted at the lowest level at which any source
+    is found. Of several, one that itself answered what the next level quotes
+    goes first, then one with the whole passage, then one with a line of it, for
+    quotes that were cut; the latest is taken of those. Each passage's messages
+    are searched in id order in bounded runs, with only the latest message handed
+    from run to run, so a passage that very many messages share is spread over
+    many tasks.
     """
     split = messages.where("message_id is not null").select("message_id", "role", F.explode(F.array(passages(F.col("text")))).alias("parts"))
     own = F.get(F.filter("parts", lambda p: p["level"] == 0), F.lit(0))["passage"]
-    clean = materialize(split.select("message_id", "role", F.coalesce(own, F.lit("")).alias("text"), F.transform("parts", lambda p: F.struct(
-        p["level"].alias("level"), normalised(p["passage"]).alias("hash"))).alias("parts")).dropDuplicates(["message_id"]), "messages")
+    clean = materialize(split.select("message_id", "role", F.coalesce(own, F.lit("")).alias("text"), search_keys(F.col("parts")).alias("keys")).dropDuplicates(
+        ["message_id"]), "messages")
 
-    seen = clean.select("message_id", F.inline("parts")).where("hash is not null")
-    seen = seen.withColumn("run", F.floor(F.col("message_id") / RUN_MESSAGES))
+    seen = clean.select("message_id", F.inline("keys")).withColumn("run", F.floor(F.col("message_id") / RUN_MESSAGES))
     wrote = F.when(F.col("level") == 0, F.col("message_id"))
-    latest = seen.groupBy("hash", "run").agg(F.max(wrote).alias("latest"))
-    before = Window.partitionBy("hash").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    carried = latest.select("hash", "run", F.max("latest").over(before).alias("carried"))
-    inside = Window.partitionBy("hash", "run").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    latest = seen.groupBy("kind", "hash", "run").agg(F.max(wrote).alias("latest"))
+    before = Window.partitionBy("kind", "hash").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    carried = latest.select("kind", "hash", "run", F.max("latest").over(before).alias("carried"))
+    inside = Window.partitionBy("kind", "hash", "run").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
     near = seen.withColumn("near", F.max(wrote).over(inside)).where("level > 0")
-    sources = near.join(carried, ["hash", "run"]).withColumn("source", F.coalesce("near", "carried")).where("source is not null")
-    parents = sources.groupBy("message_id").agg(F.min(F.struct("level", "source")).alias("best"))
-    return clean.drop("parts").join(parents, "message_id", "left").select("message_id", "role", "text", F.col("best.source").alias("parent_id"))
+    sources = near.join(carried, ["kind", "hash", "run"]).withColumn("source", F.coalesce("near", "carried")).where("source is not null")
+    parents = sources.groupBy("message_id").agg(F.min(F.struct("level", "kind", (-F.col("source")).alias("later"))).alias("best"))
+    return clean.drop("keys").join(parents, "message_id", "left").select("message_id", "role", "text", (-F.col("best.later")).alias("parent_id"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:

@@ -220,3 +220,33 @@ def test_conversations_follow_quotes(spark):
         1: (1, 0), 2: (1, 1), 3: (1, 2), 4: (4, 0), 5: (4, 1), 6: (4, 1), 7: (7, 0), 8: (8, 0), 9: (9, 0), 10: (1, 3)}
     assert rows[3].text == "Fine." and rows[1].text == "Shall we  meet?" and rows[8].text == ""
     assert quotes.conversations(spark.createDataFrame([], "message_id long, role string, text string")).count() == 0
+
+
+def test_replies_find_their_thread(spark):
+    # Made-up messages: both threads hold the same short reply, and the last two quotes are cut.
+    messages = [
+        (1, "a", "Where is the key?"), (2, "b", "Who feeds the cat?"), (3, "c", "> Where is the key?\nThanks"), (4, "d", "> Who feeds the cat?\nThanks"),
+        (5, "a", "> > Where is the key?\n> Thanks\nWelcome"), (6, "b", "The first of many points\nThe second of many points"),
+        (7, "c", "> The second of many points\nI disagree with that"), (8, "d", "> > The second of many points\n> I disagree with that\nSo do I"),
+    ]
+    rows = quotes.link_quotes(spark.createDataFrame(messages, "message_id long, role string, text string")).collect()
+    assert {r.message_id: r.parent_id for r in rows} == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: None, 7: 6, 8: 7}
+
+
+def test_interleaved_threads_are_told_apart(spark):
+    rng = random.Random(12)
+    # Made-up threads whose messages alternate; a third of all replies are one of few phrases, and half of the longer quotes lose lines.
+    threads: list[list[tuple[int, list[str]]]] = [[] for _ in range(60)]
+    messages, parents = [], {}
+    for message_id in range(1, 901):
+        thread = rng.choice(threads)
+        own = [rng.choice(["Thanks a lot", "Yes", "I agree"])] if thread and rng.random() < 1 / 3 else [prose(rng, 8) for _ in range(rng.randrange(1, 4))]
+        quoted = []
+        for level, (_, lines) in enumerate(reversed(thread[-2:]), 1):
+            kept = lines[rng.randrange(len(lines)):] if rng.random() < 0.5 else lines
+            quoted = [">" * level + " " + x for x in kept] + quoted
+        parents[message_id] = thread[-1][0] if thread else None
+        messages.append((message_id, "a", "\n".join(quoted + own)))
+        thread.append((message_id, own))
+    rows = quotes.link_quotes(spark.createDataFrame(messages, "message_id long, role string, text string")).collect()
+    assert sum(r.parent_id == parents[r.message_id] for r in rows) >= 0.9 * len(rows)
